@@ -100,10 +100,12 @@ def file_month_column(df: DataFrame) -> Column:
     return F.nullif(F.regexp_extract(name, FILE_MONTH_PATTERN, 1), F.lit(""))
 
 
-def harmonise(df: DataFrame, layout: Layout) -> DataFrame:
-    """Canonical trips of one raw feed: layout, file_month and the six typed fields."""
+def harmonise(df: DataFrame, layout: Layout, carry=()) -> DataFrame:
+    """Canonical trips of one raw feed: layout, file_month, the six typed fields, then ``carry``."""
     fields = [_typed(df, resolve_column(df, layout.source(f)), f).alias(f) for f in CANONICAL_FIELDS]
-    return df.select(F.lit(layout.name).alias("layout"), file_month_column(df).alias("file_month"), *fields)
+    return df.select(
+        F.lit(layout.name).alias("layout"), file_month_column(df).alias("file_month"), *fields, *carry
+    )
 
 
 def read_raw(spark: SparkSession, path, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
