@@ -68,3 +68,21 @@ def holiday_flag(day_number, year, holidays: dict[int, tuple[int, ...]] = HOLIDA
     for yr, days in sorted(holidays.items(), reverse=True):
         expr = F.when((y == F.lit(yr)) & d.isin(list(days)), F.lit(1)).otherwise(expr)
     return expr.cast("int")
+
+
+def _epoch_ntz() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def as_instant(ts) -> Column:
+    """A wall-clock timestamp_ntz as the timestamp of the same reading in UTC.
+
+    Event-time operators (watermarks, ``window``) need zoned timestamps; this
+    conversion is exact and does not depend on the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
+
+
+def wall_clock(instant) -> Column:
+    """Inverse of :func:`as_instant`: the UTC reading of a timestamp as timestamp_ntz."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())

@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import geohash as gh
 
-_BLOCK = F.array(
-    *[
-        F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-        for dy, dx in gh.block_offsets()
-    ]
-)
-_NEIGHBOURS = F.array(
-    *[
-        F.struct(F.lit(pos).alias("position"), F.lit(name).alias("direction"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-        for pos, (name, dy, dx) in enumerate(gh.NEIGHBOUR_OFFSETS)
-    ]
-)
+def block_offsets():
+    """Array column of the nine (dy, dx) offsets of a 3x3 block."""
+    return F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in gh.block_offsets()])
+
+
+def neighbour_offsets():
+    """Array column of the eight neighbour offsets with their position and direction."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(pos).alias("position"), F.lit(name).alias("direction"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx")
+            )
+            for pos, (name, dy, dx) in enumerate(gh.NEIGHBOUR_OFFSETS)
+        ]
+    )
 
 
 def shifted_code(y, x, precision: int, dy, dx):
@@ -43,7 +46,7 @@ def block_sum(counts: DataFrame, value: str, keys=(), precision: int = 6, code:
     every neighbour that has a row.
     """
     staged = gh.add_indices(counts, code, precision, "__y", "__x")
-    scattered = staged.select(*keys, code, value, "__y", "__x", F.inline(_BLOCK))
+    scattered = staged.select(*keys, code, value, "__y", "__x", F.inline(block_offsets()))
     scattered = scattered.select(
         *keys,
         shifted_code("__y", "__x", precision, F.col("dy"), F.col("dx")).alias("__target"),
@@ -60,7 +63,7 @@ def block_sum(counts: DataFrame, value: str, keys=(), precision: int = 6, code:
 def neighbours(cells: DataFrame, precision: int = 6, code: str = "cell_code") -> DataFrame:
     """(code, position, direction, neighbour_code) for the eight neighbours of each cell."""
     staged = gh.add_indices(cells.select(code), code, precision, "__y", "__x")
-    out = staged.select(code, "__y", "__x", F.inline(_NEIGHBOURS))
+    out = staged.select(code, "__y", "__x", F.inline(neighbour_offsets()))
     out = out.select(
         code,
         F.col("position").cast("int").alias("position"),
@@ -73,7 +76,7 @@ def neighbours(cells: DataFrame, precision: int = 6, code: str = "cell_code") ->
 def text_neighbours(cells: DataFrame, text: str = "cell") -> DataFrame:
     """(text, position, direction, neighbour) for geohash strings of any valid length."""
     staged = gh.add_text_cell(cells.select(text), text, "__c")
-    out = staged.select(text, "__c_y", "__c_x", "__c_ny", "__c_nx", "__c_len", F.inline(_NEIGHBOURS))
+    out = staged.select(text, "__c_y", "__c_x", "__c_ny", "__c_nx", "__c_len", F.inline(neighbour_offsets()))
     out = out.select(
         text,
         F.col("position").cast("int").alias("position"),

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for queries whose result is fixed, used by the tests."""
+
+
+def by_query() -> dict[str, str]:
+    return {}
