@@ -18,7 +18,7 @@ order as the code because the alphabet is in ascending byte order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Geohash base-32 digits, in value order (digit d is ALPHABET[d]).
@@ -57,42 +57,66 @@ def bit_split(precision: int) -> tuple[int, int]:
     return b // 2, b - b // 2
 
 
-def spread_bits(v, n: int) -> Column:
-    """Move bit k of ``v`` to bit 2k, for the low ``n`` bits (n <= 32)."""
-    v = _col(v)
-    terms = [F.shiftleft(F.shiftright(v, k).bitwiseAND(F.lit(1)), 2 * k) for k in range(n)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out.bitwiseOR(t)
-    return out
+# Magic-mask steps that move bit k of a 32-bit value to bit 2k, and back.
+SPREAD_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+GATHER_STEPS = (
+    (1, 0x3333333333333333),
+    (2, 0x0F0F0F0F0F0F0F0F),
+    (4, 0x00FF00FF00FF00FF),
+    (8, 0x0000FFFF0000FFFF),
+    (16, 0x00000000FFFFFFFF),
+)
+EVEN_BITS = 0x5555555555555555
+LOW_32 = 0xFFFFFFFF
+
+
+def spread(v) -> Column:
+    """Bit k of ``v`` (a value below 2^32) moved to bit 2k, by five mask-and-shift steps.
+
+    Each step reads the previous one twice; whole-stage code generation evaluates
+    the repeated sub-expressions once, so the generated code stays small.
+    """
+    v = _col(v).cast("long").bitwiseAND(F.lit(LOW_32))
+    for shift, mask in SPREAD_STEPS:
+        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+    return v
 
 
-def gather_bits(v, n: int, offset: int = 0) -> Column:
-    """Inverse of :func:`spread_bits`: bit ``2k + offset`` of ``v`` becomes bit k, k < n."""
-    v = _col(v)
-    terms = [
-        F.shiftleft(F.shiftrightunsigned(v, 2 * k + offset).bitwiseAND(F.lit(1)), k)
-        for k in range(n)
-    ]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out.bitwiseOR(t)
-    return out
+def gather(v, offset: int = 0) -> Column:
+    """Bits offset, offset + 2, offset + 4, ... of ``v`` packed into bits 0, 1, 2, ..."""
+    v = F.shiftrightunsigned(_col(v).cast("long"), offset).bitwiseAND(F.lit(EVEN_BITS))
+    for shift, mask in GATHER_STEPS:
+        v = v.bitwiseOR(F.shiftrightunsigned(v, shift)).bitwiseAND(F.lit(mask))
+    return v
 
 
 def interleave(y, x, ny: int, nx: int) -> Column:
-    """Interleave ``nx`` bits of x and ``ny`` bits of y from the top, x first."""
-    if nx == ny:  # even bit count: x on the odd positions
-        return F.shiftleft(spread_bits(x, nx), 1).bitwiseOR(spread_bits(y, ny))
-    # odd bit count (nx = ny + 1): x on the even positions
-    return spread_bits(x, nx).bitwiseOR(F.shiftleft(spread_bits(y, ny), 1))
+    """nx bits of x and ny bits of y interleaved from the top, x first (ny, nx <= 32)."""
+    sx, sy = (1, 0) if nx == ny else (0, 1)  # an even bit count puts x on the odd positions
+    return F.shiftleft(spread(x), sx).bitwiseOR(F.shiftleft(spread(y), sy))
 
 
 def deinterleave(code, ny: int, nx: int) -> tuple[Column, Column]:
-    """(y, x) from an interleaved code of ``nx + ny`` bits, x first."""
-    if nx == ny:
-        return gather_bits(code, ny, 0), gather_bits(code, nx, 1)
-    return gather_bits(code, ny, 1), gather_bits(code, nx, 0)
+    """(y, x): the two axes of an interleaved code of nx + ny bits, x first."""
+    oy, ox = (0, 1) if nx == ny else (1, 0)
+    return gather(code, oy), gather(code, ox)
+
+
+def add_interleaved(df: DataFrame, y: str, x: str, ny: int, nx: int, name: str) -> DataFrame:
+    """Add ``name``: the interleaved code of index columns ``y`` and ``x``."""
+    return df.withColumn(name, interleave(y, x, ny, nx))
+
+
+def add_deinterleaved(df: DataFrame, code: str, ny: int, nx: int, y: str, x: str) -> DataFrame:
+    """Add ``y`` and ``x``: the two axes of an interleaved code column."""
+    cy, cx = deinterleave(code, ny, nx)
+    return df.withColumns({y: cy, x: cx})
 
 
 def lat_index(lat, ny: int) -> Column:
@@ -122,38 +146,82 @@ def in_domain(lat, lon) -> Column:
     )
 
 
-def cell_code(y, x, precision: int = 6) -> Column:
-    """Interleaved code of cell indices (y, x), which should be plain columns.
+def add_cell(df: DataFrame, lat, lon, precision: int = 6, name: str = "cell_code") -> DataFrame:
+    """Add the interleaved cell code of (lat, lon) as column ``name`` (null outside the domain)."""
+    ny, nx = bit_split(precision)
+    ty, tx = f"__{name}_y", f"__{name}_x"
+    ok = in_domain(lat, lon)
+    df = df.withColumns({ty: F.when(ok, lat_index(lat, ny)), tx: F.when(ok, lon_index(lon, nx))})
+    return add_interleaved(df, ty, tx, ny, nx, name).drop(ty, tx)
 
-    Use :func:`add_cell` to go from coordinates to a code in staged projections.
-    """
+
+def add_indices(df: DataFrame, code: str, precision: int = 6, y: str = "cell_y", x: str = "cell_x") -> DataFrame:
+    """Add the row and column indices of a fixed-precision code column."""
     ny, nx = bit_split(precision)
-    return interleave(y, x, ny, nx)
+    return add_deinterleaved(df, code, ny, nx, y, x)
+
 
+def add_centre(
+    df: DataFrame, code: str, precision: int = 6, lat: str = "lat", lon: str = "lon", as_float: bool = False
+) -> DataFrame:
+    """Add the centre of each code's cell: south edge plus half the height, likewise west."""
+    ny, nx = bit_split(precision)
+    df = add_indices(df, code, precision, f"__{code}_cy", f"__{code}_cx")
+    clat, clon = cell_centre(f"__{code}_cy", f"__{code}_cx", F.lit(ny), F.lit(nx))
+    if as_float:
+        clat, clon = clat.cast("float"), clon.cast("float")
+    return df.withColumns({lat: clat, lon: clon}).drop(f"__{code}_cy", f"__{code}_cx")
 
-def add_cell(df, lat, lon, precision: int = 6, name: str = "cell_code"):
-    """Add the interleaved cell code of (lat, lon) as column ``name`` (null outside the domain).
 
-    The row and column indices are computed in their own projection first so that
-    the bit interleaving reads plain columns; Catalyst keeps the two projections
-    apart because the indices are used many times.
-    """
+def add_bounds(df: DataFrame, code: str, precision: int = 6, names=("s", "w", "n", "e")) -> DataFrame:
+    """Add the south, west, north and east edges of each code's cell."""
     ny, nx = bit_split(precision)
-    ty, tx = f"__{name}_y", f"__{name}_x"
-    df = df.withColumns(
-        {
-            ty: F.when(in_domain(lat, lon), lat_index(lat, ny)),
-            tx: F.when(in_domain(lat, lon), lon_index(lon, nx)),
-        }
+    df = add_indices(df, code, precision, f"__{code}_by", f"__{code}_bx")
+    b = cell_bounds(f"__{code}_by", f"__{code}_bx", F.lit(ny), F.lit(nx))
+    return df.withColumns({n: b[k] for n, k in zip(names, ("s", "w", "n", "e"))}).drop(f"__{code}_by", f"__{code}_bx")
+
+
+def axis_masks(bits: int) -> tuple[int, int]:
+    """(ymask, xmask): the bit positions of each axis in a ``bits``-bit interleaved code."""
+    even = sum(1 << i for i in range(0, bits, 2))
+    odd = sum(1 << i for i in range(1, bits, 2))
+    return (even, odd) if bits % 2 == 0 else (odd, even)
+
+
+def step_code(code, ymask, xmask, dy, dx) -> Column:
+    """Code of the cell at offset (dy, dx) from ``code``, computed on the interleaved bits.
+
+    Dilated-integer arithmetic: filling the other axis's bits with ones lets a +1
+    carry run straight through them (and zeros let a -1 borrow through), so no
+    de-interleaving is needed. Masking wraps longitude around the globe; a step
+    beyond a pole (the latitude bits all ones going north, all zeros going south)
+    gives null. ``dy`` and ``dx`` are -1, 0 or 1 and may be columns, as may the masks
+    (for codes of varying length).
+    """
+    c = _col(code)
+    ym = ymask if isinstance(ymask, Column) else F.lit(ymask)
+    xm = xmask if isinstance(xmask, Column) else F.lit(xmask)
+    dy = dy if isinstance(dy, Column) else F.lit(dy)
+    dx = dx if isinstance(dx, Column) else F.lit(dx)
+    ys, xs = c.bitwiseAND(ym), c.bitwiseAND(xm)
+    x2 = (
+        F.when(dx == 1, (c.bitwiseOR(ym) + F.lit(1)).bitwiseAND(xm))
+        .when(dx == -1, (xs - F.lit(1)).bitwiseAND(xm))
+        .otherwise(xs)
     )
-    return df.withColumn(name, interleave(F.col(ty), F.col(tx), ny, nx)).drop(ty, tx)
+    y2 = (
+        F.when(dy == 1, (c.bitwiseOR(xm) + F.lit(1)).bitwiseAND(ym))
+        .when(dy == -1, (ys - F.lit(1)).bitwiseAND(ym))
+        .otherwise(ys)
+    )
+    beyond_pole = ((dy == 1) & (ys == ym)) | ((dy == -1) & (ys == 0))
+    return F.when(~beyond_pole, x2.bitwiseOR(y2))
 
 
-def add_indices(df, code, precision: int = 6, y: str = "cell_y", x: str = "cell_x"):
-    """Add the row and column indices of a fixed-precision code column."""
-    ny, nx = bit_split(precision)
-    cy, cx = deinterleave(code, ny, nx)
-    return df.withColumns({y: cy, x: cx})
+def neighbour_code(code, precision: int, dy, dx) -> Column:
+    """Code of a fixed-precision cell's neighbour at (dy, dx); null beyond a pole."""
+    ymask, xmask = axis_masks(5 * precision)
+    return step_code(code, ymask, xmask, dy, dx)
 
 
 def code_text(code, precision: int = 6) -> Column:
@@ -210,37 +278,6 @@ def cell_centre(y, x, ny, nx) -> tuple[Column, Column]:
     return lat, lon
 
 
-def code_indices(code, precision: int) -> tuple[Column, Column]:
-    """(y, x) of a fixed-precision code."""
-    ny, nx = bit_split(precision)
-    return deinterleave(code, ny, nx)
-
-
-def code_centre(code, precision: int = 6) -> tuple[Column, Column]:
-    """Centre (lat, lon) of a fixed-precision code as doubles."""
-    ny, nx = bit_split(precision)
-    y, x = deinterleave(code, ny, nx)
-    return cell_centre(y, x, ny, nx)
-
-
-def code_bounds(code, precision: int = 6) -> dict[str, Column]:
-    """Edges s, w, n, e of a fixed-precision code."""
-    ny, nx = bit_split(precision)
-    y, x = deinterleave(code, ny, nx)
-    return cell_bounds(y, x, ny, nx)
-
-
-def neighbour_code(y, x, precision: int, dy: int, dx: int) -> Column:
-    """Code of the neighbour of cell (y, x) at offset (dy, dx); null beyond a pole.
-
-    Longitude wraps around the globe. ``y`` and ``x`` should be plain columns.
-    """
-    ny, nx = bit_split(precision)
-    y2 = _col(y) + F.lit(dy)
-    x2 = F.pmod(_col(x) + F.lit(dx), F.lit(2**nx))
-    return F.when((y2 >= 0) & (y2 < F.lit(2**ny)), interleave(y2, x2, ny, nx))
-
-
 def block_offsets() -> list[tuple[int, int]]:
     """The nine (dy, dx) offsets of a 3x3 block: the cell itself first, then its neighbours."""
     return [(0, 0)] + [(dy, dx) for _, dy, dx in NEIGHBOUR_OFFSETS]
@@ -250,7 +287,7 @@ def _shift(name: str, v: Column, n: Column) -> Column:
     return F.call_function(name, v, n)
 
 
-def add_text_cell(df, text, prefix: str = "cell"):
+def add_text_cell(df: DataFrame, text, prefix: str = "cell") -> DataFrame:
     """Decode a geohash text column of any valid length into indices, in staged projections.
 
     Adds ``{prefix}_code``, ``{prefix}_len``, ``{prefix}_ny``, ``{prefix}_nx``,
@@ -261,25 +298,16 @@ def add_text_cell(df, text, prefix: str = "cell"):
     t = _col(text)
     code, length, ny, nx = (f"{prefix}_{k}" for k in ("code", "len", "ny", "nx"))
     aligned = f"__{prefix}_aligned"
+    df = df.withColumns({code: text_code(t), length: F.when(is_valid_text(t), F.char_length(t))})
+    bits = F.col(length) * F.lit(5)
     df = df.withColumns(
         {
-            code: text_code(t),
-            length: F.when(is_valid_text(t), F.char_length(t)),
-        }
-    )
-    df = df.withColumns(
-        {
-            ny: F.floor(F.col(length) * F.lit(5) / F.lit(2)).cast("int"),
-            nx: (F.col(length) * F.lit(5) - F.floor(F.col(length) * F.lit(5) / F.lit(2))).cast("int"),
-            aligned: _shift("shiftleft", F.col(code), F.lit(60) - F.col(length) * F.lit(5)),
-        }
-    )
-    df = df.withColumns(
-        {
-            f"__{prefix}_y30": gather_bits(aligned, 30, 0),
-            f"__{prefix}_x30": gather_bits(aligned, 30, 1),
+            ny: F.floor(bits / F.lit(2)).cast("int"),
+            nx: (bits - F.floor(bits / F.lit(2))).cast("int"),
+            aligned: _shift("shiftleft", F.col(code), F.lit(60) - bits),
         }
     )
+    df = add_deinterleaved(df, aligned, 30, 30, f"__{prefix}_y30", f"__{prefix}_x30")
     df = df.withColumns(
         {
             f"{prefix}_y": _shift("shiftright", F.col(f"__{prefix}_y30"), F.lit(30) - F.col(ny)),
@@ -289,12 +317,19 @@ def add_text_cell(df, text, prefix: str = "cell"):
     return df.drop(aligned, f"__{prefix}_y30", f"__{prefix}_x30")
 
 
-def indices_text(y, x, ny, nx, length) -> Column:
-    """Geohash text of cell (y, x) with ``length`` characters; all arguments may be columns."""
-    y, x = _col(y), _col(x)
-    y30 = _shift("shiftleft", y, F.lit(30) - _col(ny))
-    x30 = _shift("shiftleft", x, F.lit(30) - _col(nx))
-    code60 = interleave(y30, x30, 30, 30)
-    code = _shift("shiftright", code60, F.lit(60) - _col(length) * F.lit(5))
-    digits = F.conv(code.cast("string"), 10, 32)
+ALIGNED_YMASK, ALIGNED_XMASK = axis_masks(60)
+
+
+def text_masks(length) -> tuple[Column, Column]:
+    """(ymask, xmask) of a code of ``length`` characters (a column)."""
+    shift = F.lit(60) - _col(length) * F.lit(5)
+    return (
+        _shift("shiftright", F.lit(ALIGNED_YMASK), shift),
+        _shift("shiftright", F.lit(ALIGNED_XMASK), shift),
+    )
+
+
+def code_text_of_length(code, length) -> Column:
+    """Geohash text of a code whose length in characters is a column."""
+    digits = F.conv(_col(code).cast("string"), 10, 32)
     return F.lpad(F.translate(digits, CONV_DIGITS_UPPER, ALPHABET), _col(length), "0")

@@ -51,8 +51,7 @@ def add_key(df, lat, lon, name: str = "key"):
             tx: F.when(ok, axis_index(lon, 180.0, 360.0)),
         }
     )
-    key = gh.interleave(F.col(ty), F.col(tx), AXIS_BITS, AXIS_BITS)
-    return df.withColumn(name, key).drop(ty, tx)
+    return gh.add_interleaved(df, ty, tx, AXIS_BITS, AXIS_BITS, name).drop(ty, tx)
 
 
 def sortable(key) -> Column:
@@ -60,12 +59,16 @@ def sortable(key) -> Column:
     return _col(key).bitwiseXOR(F.lit(SIGN_BIT))
 
 
-def key_corner(key) -> tuple[Column, Column]:
-    """South-west corner (lat, lon) of a key's cell, from its 64 bits read unsigned."""
-    y, x = gh.deinterleave(key, AXIS_BITS, AXIS_BITS)
-    lat = y * F.lit(180.0) / F.lit(AXIS_CELLS) - F.lit(90.0)
-    lon = x * F.lit(360.0) / F.lit(AXIS_CELLS) - F.lit(180.0)
-    return lat, lon
+def add_corner(df, key: str, lat: str = "lat", lon: str = "lon"):
+    """Add the south-west corner (lat, lon) of each key's cell, the key's 64 bits read unsigned."""
+    ty, tx = f"__{key}_ky", f"__{key}_kx"
+    df = gh.add_deinterleaved(df, key, AXIS_BITS, AXIS_BITS, ty, tx)
+    return df.withColumns(
+        {
+            lat: F.col(ty) * F.lit(180.0) / F.lit(AXIS_CELLS) - F.lit(90.0),
+            lon: F.col(tx) * F.lit(360.0) / F.lit(AXIS_CELLS) - F.lit(180.0),
+        }
+    ).drop(ty, tx)
 
 
 def prefix_split(bits: int) -> tuple[int, int]:

@@ -31,25 +31,16 @@ def neighbour_offsets():
     )
 
 
-def shifted_code(y, x, precision: int, dy, dx):
-    """Code of cell (y + dy, (x + dx) mod 2^nx); null beyond a pole. dy, dx may be columns."""
-    ny, nx = gh.bit_split(precision)
-    y2 = F.col(y) + dy
-    x2 = F.pmod(F.col(x) + dx, F.lit(2**nx))
-    return F.when((y2 >= 0) & (y2 < F.lit(2**ny)), gh.interleave(y2, x2, ny, nx))
-
-
 def block_sum(counts: DataFrame, value: str, keys=(), precision: int = 6, code: str = "cell_code") -> DataFrame:
     """(keys, code, value, block_value): each cell with a value and the sum over its 3x3 block.
 
     Only cells that have a row in ``counts`` are returned; their block sum includes
     every neighbour that has a row.
     """
-    staged = gh.add_indices(counts, code, precision, "__y", "__x")
-    scattered = staged.select(*keys, code, value, "__y", "__x", F.inline(block_offsets()))
+    scattered = counts.select(*keys, code, value, F.inline(block_offsets()))
     scattered = scattered.select(
         *keys,
-        shifted_code("__y", "__x", precision, F.col("dy"), F.col("dx")).alias("__target"),
+        gh.neighbour_code(F.col(code), precision, F.col("dy"), F.col("dx")).alias("__target"),
         F.col(value).alias("__v"),
         ((F.col("dy") == 0) & (F.col("dx") == 0)).alias("__own"),
     ).where(F.col("__target").isNotNull())
@@ -62,39 +53,30 @@ def block_sum(counts: DataFrame, value: str, keys=(), precision: int = 6, code:
 
 def neighbours(cells: DataFrame, precision: int = 6, code: str = "cell_code") -> DataFrame:
     """(code, position, direction, neighbour_code) for the eight neighbours of each cell."""
-    staged = gh.add_indices(cells.select(code), code, precision, "__y", "__x")
-    out = staged.select(code, "__y", "__x", F.inline(neighbour_offsets()))
+    out = cells.select(code, F.inline(neighbour_offsets()))
     out = out.select(
         code,
         F.col("position").cast("int").alias("position"),
         "direction",
-        shifted_code("__y", "__x", precision, F.col("dy"), F.col("dx")).alias("neighbour_code"),
+        gh.neighbour_code(F.col(code), precision, F.col("dy"), F.col("dx")).alias("neighbour_code"),
     )
     return out.where(F.col("neighbour_code").isNotNull())
 
 
 def text_neighbours(cells: DataFrame, text: str = "cell") -> DataFrame:
     """(text, position, direction, neighbour) for geohash strings of any valid length."""
-    staged = gh.add_text_cell(cells.select(text), text, "__c")
-    out = staged.select(text, "__c_y", "__c_x", "__c_ny", "__c_nx", "__c_len", F.inline(neighbour_offsets()))
+    staged = cells.select(text, gh.text_code(text).alias("__code"), F.char_length(text).alias("__len"))
+    staged = staged.where(F.col("__code").isNotNull())
+    ymask, xmask = gh.text_masks("__len")
+    out = staged.select(text, "__code", "__len", ymask.alias("__ym"), xmask.alias("__xm"), F.inline(neighbour_offsets()))
     out = out.select(
         text,
         F.col("position").cast("int").alias("position"),
         "direction",
-        (F.col("__c_y") + F.col("dy")).alias("__y2"),
-        F.pmod(F.col("__c_x") + F.col("dx"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__c_nx"))).alias("__x2"),
-        "__c_ny",
-        "__c_nx",
-        "__c_len",
-    )
-    rows = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__c_ny"))
-    out = out.where((F.col("__y2") >= 0) & (F.col("__y2") < rows))
-    return out.select(
-        text,
-        "position",
-        "direction",
-        gh.indices_text("__y2", "__x2", "__c_ny", "__c_nx", "__c_len").alias("neighbour"),
-    )
+        "__len",
+        gh.step_code("__code", F.col("__ym"), F.col("__xm"), F.col("dy"), F.col("dx")).alias("__n"),
+    ).where(F.col("__n").isNotNull())
+    return out.select(text, "position", "direction", gh.code_text_of_length("__n", "__len").alias("neighbour"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:

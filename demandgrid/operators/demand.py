@@ -99,12 +99,36 @@ def demand_table(
     return demand_rows(measured, keep_unmatched).select(*keys, "cell_code", "tf", "d_cnt", "p_cnt")
 
 
+def demand_table_by_join(
+    ends: DataFrame,
+    keys=(),
+    precision: int = 6,
+    frame_modulus: int | None = tfm.FRAME_HOURS,
+    lookahead: int = 2,
+) -> DataFrame:
+    """The default demand table computed as a join of pickup and drop-off counts.
+
+    Pickup counts per (cell, frame) join drop-off counts of the same cell with
+    ``d_tf <= p_tf + lookahead``; the pairs are regrouped per pickup cell-hour and
+    counted. Same rows as :func:`demand_table`, but the join emits one pair per
+    pickup hour and earlier drop-off hour of a cell, which grows with the square
+    of a cell's active hours. Kept as the plain statement of the measure and for
+    comparison; jobs use the window form.
+    """
+    activity = cell_hour_activity(ends, keys, precision, frame_modulus)
+    p = activity.where(F.col("pickups") > 0).select(*keys, "cell_code", "tf", "pickups")
+    d = activity.where(F.col("dropoffs") > 0).select(
+        *keys, "cell_code", F.col("tf").alias("d_tf"), F.col("dropoffs").alias("d_n")
+    )
+    pairs = p.join(d, [*keys, "cell_code"]).where(F.col("d_tf") <= F.col("tf") + lookahead)
+    return pairs.groupBy(*keys, "cell_code", "tf").agg(
+        F.count("d_n").alias("d_cnt"), F.avg("pickups").cast("int").alias("p_cnt")
+    )
+
+
 def with_centre(df: DataFrame, precision: int = 6, as_float: bool = True) -> DataFrame:
     """Add the cell centre ``lat``, ``lon`` of ``cell_code`` (single precision by default)."""
-    lat, lon = gh.code_centre("cell_code", precision)
-    if as_float:
-        lat, lon = lat.cast("float"), lon.cast("float")
-    return df.withColumns({"lat": lat, "lon": lon})
+    return gh.add_centre(df, "cell_code", precision, "lat", "lon", as_float)
 
 
 def published(demand: DataFrame, keys=(), precision: int = 6) -> DataFrame:

@@ -21,16 +21,12 @@ from demandgrid.operators.cells import block_offsets
 
 def block_prefixes(probes: DataFrame, probe_id: str, key: str, bits: int) -> DataFrame:
     """(probe_id, prefix): the distinct key prefixes of each probe's 3x3 block."""
-    ny, nx = zo.prefix_split(bits)
-    staged = probes.select(probe_id, zo.key_prefix(F.col(key), bits).alias("__p"))
-    y, x = gh.deinterleave("__p", ny, nx)
-    staged = staged.select(probe_id, y.alias("__y"), x.alias("__x"), F.inline(block_offsets()))
-    staged = staged.select(
-        probe_id,
-        (F.col("__y") + F.col("dy")).alias("__y2"),
-        F.pmod(F.col("__x") + F.col("dx"), F.lit(2**nx)).alias("__x2"),
-    ).where((F.col("__y2") >= 0) & (F.col("__y2") < F.lit(2**ny)))
-    return staged.select(probe_id, gh.interleave("__y2", "__x2", ny, nx).alias("prefix")).distinct()
+    if bits > 62:
+        raise ValueError("key-range blocks are computed for prefixes of at most 62 bits")
+    ymask, xmask = gh.axis_masks(bits)
+    staged = probes.select(probe_id, zo.key_prefix(F.col(key), bits).alias("__p"), F.inline(block_offsets()))
+    staged = staged.select(probe_id, gh.step_code("__p", ymask, xmask, F.col("dy"), F.col("dx")).alias("prefix"))
+    return staged.where(F.col("prefix").isNotNull()).distinct()
 
 
 def merged_ranges(prefixes: DataFrame, probe_id: str, bits: int) -> DataFrame:

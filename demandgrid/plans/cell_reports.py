@@ -74,9 +74,9 @@ def cell_pickup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def busiest_cells_top(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` cells with the most valid pickups, ties by cell, with their centres."""
     top = cell_pickup_totals(spark, tables_dir).orderBy(F.desc("pickups"), "cell_code").limit(n)
-    lat, lon = gh.code_centre("cell_code", PRECISION)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("pickups"), "cell_code")))
-    return ranked.select(F.col("rank").cast("int"), _cell_text(), "pickups", lat.alias("lat"), lon.alias("lon"))
+    ranked = gh.add_centre(ranked, "cell_code", PRECISION)
+    return ranked.select(F.col("rank").cast("int"), _cell_text(), "pickups", "lat", "lon")
 
 
 WEEKEND_DAYS_2014_2015 = 208
@@ -171,8 +171,8 @@ def od_flows(spark: SparkSession, tables_dir: str, precision: int = 5) -> DataFr
 def occupied_cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds of every 6-character cell holding a valid trip end, with the number of ends."""
     counts = end_cells(spark, tables_dir).groupBy("cell_code").agg(F.count(F.lit(1)).alias("ends"))
-    b = gh.code_bounds("cell_code", PRECISION)
-    return counts.select(_cell_text(), b["s"].alias("s"), b["w"].alias("w"), b["n"].alias("n"), b["e"].alias("e"), "ends")
+    counts = gh.add_bounds(counts, "cell_code", PRECISION)
+    return counts.select(_cell_text(), "s", "w", "n", "e", "ends")
 
 
 def neighbourhood_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:

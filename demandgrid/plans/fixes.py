@@ -34,8 +34,7 @@ def fix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restored_fixes(fixes: DataFrame) -> DataFrame:
     """(fix_id, lat, lon): the south-west corner of each keyed fix's cell, one row per fix."""
     keyed = fixes.where(F.col("zkey").isNotNull()).groupBy("fix_id").agg(F.min("zkey").alias("zkey"))
-    lat, lon = zo.key_corner("zkey")
-    return keyed.select("fix_id", lat.alias("lat"), lon.alias("lon"))
+    return zo.add_corner(keyed, "zkey").select("fix_id", "lat", "lon")
 
 
 def fix_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +62,7 @@ def supply_demand_hourly(spark: SparkSession, tables_dir: str, precision: int =
     gives the full outer combination without an outer join.
     """
     fixes = first_received(read_table(spark, tables_dir, "gps_fixes")).where(F.col("zkey").isNotNull())
-    lat, lon = zo.key_corner("zkey")
-    fixes = fixes.select(tfm.epoch_hours("fixed_at").alias("h"), "vehicle_code", lat.alias("lat"), lon.alias("lon"))
+    fixes = zo.add_corner(fixes, "zkey").select(tfm.epoch_hours("fixed_at").alias("h"), "vehicle_code", "lat", "lon")
     fixes = gh.add_cell(fixes, "lat", "lon", precision, "cell_code")
     supply = fixes.groupBy("h", "cell_code").agg(F.count_distinct("vehicle_code").alias("vehicles"))
     p = gh.add_cell(valid_pickups(feeds.all_feeds(spark, tables_dir)), "lat", "lon", precision, "cell_code")

@@ -93,10 +93,9 @@ def pickup_cell_totals(spark: SparkSession, tables_dir: str, precision: int = 6)
 def venue_area_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups in each valid venue's 6-character cell and its neighbours (0 when none)."""
     v = gh.add_cell(valid_venues(spark, tables_dir), "norm_lat", "norm_lon", 6, "cell_code")
-    v = gh.add_indices(v, "cell_code", 6, "__y", "__x")
-    blocks = v.select("venue_id", "__y", "__x", F.inline(cells.block_offsets())).select(
-        "venue_id", cells.shifted_code("__y", "__x", 6, F.col("dy"), F.col("dx")).alias("cell_code")
-    ).where(F.col("cell_code").isNotNull()).distinct()
+    blocks = v.select("venue_id", F.col("cell_code").alias("__own"), F.inline(cells.block_offsets()))
+    blocks = blocks.select("venue_id", gh.neighbour_code("__own", 6, F.col("dy"), F.col("dx")).alias("cell_code"))
+    blocks = blocks.where(F.col("cell_code").isNotNull()).distinct()
     near = blocks.join(pickup_cell_totals(spark, tables_dir), "cell_code").groupBy("venue_id").agg(
         F.sum("pickups").alias("pickups")
     )

@@ -215,8 +215,8 @@ def fix_cell_windows(fixes: DataFrame, precision: int = PRECISION, window: str =
     """
     timed = fixes.where(F.col("zkey").isNotNull()).withColumn("event_time", tfm.as_instant("fixed_at"))
     timed = timed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["fix_id"])
-    lat, lon = zo.key_corner("zkey")
-    located = gh.add_cell(timed.select("event_time", lat.alias("lat"), lon.alias("lon")), "lat", "lon", precision, "cell_code")
+    located = zo.add_corner(timed.select("event_time", "zkey"), "zkey")
+    located = gh.add_cell(located.select("event_time", "lat", "lon"), "lat", "lon", precision, "cell_code")
     counts = located.groupBy(F.window("event_time", window).alias("w"), "cell_code").agg(
         F.count(F.lit(1)).alias("fixes")
     )

@@ -71,8 +71,7 @@ def test_point_key_vector_and_round_trip(spark):
     row = zo.add_key(df, "lat", "lon", "k").select("k", zo.sortable("k").alias("s")).first()
     assert row["k"] == 0x65CB7D1F62C2F58B
     assert row["s"] == -1888278044997388917
-    lat, lon = zo.key_corner(F.lit(row["k"]))
-    corner = spark.range(1).select(lat.alias("lat"), lon.alias("lon"))
+    corner = zo.add_corner(spark.range(1).select(F.lit(row["k"]).alias("k")), "k")
     back = zo.add_key(corner, "lat", "lon", "k2").first()
     assert back["k2"] == row["k"]
 
@@ -94,12 +93,8 @@ def test_last_double_below_the_edge_keeps_the_top_index(spark):
 def test_cell_properties(spark, points):
     df = spark.createDataFrame(points, "lat double, lon double")
     df = gh.add_cell(gh.add_cell(df, "lat", "lon", 6, "c6"), "lat", "lon", 5, "c5")
-    b = gh.code_bounds("c6", 6)
-    clat, clon = gh.code_centre("c6", 6)
-    out = df.select(
-        "lat", "lon", "c6", "c5", gh.parent_code("c6", 6, 5).alias("parent"),
-        *[b[k].alias(k) for k in "swne"], clat.alias("clat"), clon.alias("clon"),
-    )
+    out = gh.add_centre(gh.add_bounds(df, "c6", 6), "c6", 6, "clat", "clon")
+    out = out.withColumn("parent", gh.parent_code("c6", 6, 5))
     out = gh.add_cell(out, "clat", "clon", 6, "again")
     for r in out.collect():
         assert r["s"] <= r["lat"] < r["n"] and r["w"] <= r["lon"] < r["e"]
