@@ -22,8 +22,8 @@ def _col(c) -> Column:
 
 
 def trimmed(text) -> Column:
-    """Text without surrounding blanks (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
+    """Text without surrounding blanks."""
+    return F.trim(_col(text))
 
 
 def parse_decimal(text) -> Column:

@@ -32,17 +32,20 @@ def cell_hour_activity(
     keys=(),
     precision: int = 6,
     frame_modulus: int | None = tfm.FRAME_HOURS,
+    extra=(),
 ) -> DataFrame:
     """Pickups and drop-offs per (keys, cell, frame) from valid ends (side, ts, lat, lon).
 
     ``tf`` is the hour frame (epoch hours modulo ``frame_modulus``, or absolute
     epoch hours when it is None) and ``cell_code`` the interleaved geohash code.
+    ``extra`` adds aggregate columns computed in the same pass.
     """
     framed = ends.withColumn("tf", tfm.hour_frame("ts", frame_modulus))
     framed = gh.add_cell(framed, "lat", "lon", precision, "cell_code")
     return framed.groupBy(*keys, "cell_code", "tf").agg(
         F.count_if(F.col("side") == PICKUP).alias("pickups"),
         F.count_if(F.col("side") == DROPOFF).alias("dropoffs"),
+        *extra,
     )
 
 

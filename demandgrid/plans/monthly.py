@@ -35,9 +35,15 @@ def run_trips(spark: SparkSession, yellow_path, green_path, yellow_layout: feeds
 
 
 def run_activity(trips: DataFrame) -> DataFrame:
-    """Per run, cell and frame: pickups, drop-offs and the drop-off measure, whole trips only."""
-    ends = split_ends(valid_trips(trips), keep=RUN)
-    activity = dm.cell_hour_activity(ends, RUN)
+    """Per run, cell and frame: pickups, drop-offs and the drop-off measure, whole trips only.
+
+    ``green_pickups`` counts the pickups of green trips; with whole-trip validation
+    every valid trip has exactly one pickup, so summing the pickup columns per run
+    gives the valid trips of each feed without another pass over the feeds.
+    """
+    ends = split_ends(valid_trips(trips), keep=(*RUN, "layout"))
+    green_pickup = (F.col("side") == "pickup") & (F.col("layout") == feeds.GREEN.name)
+    activity = dm.cell_hour_activity(ends, RUN, extra=[F.count_if(green_pickup).alias("green_pickups")])
     return dm.with_dropoff_measure(activity, RUN)
 
 
@@ -54,18 +60,16 @@ def stage_counts(trips: DataFrame, activity: DataFrame, layout_label: str) -> Da
     sum of the running measure over pickup cell-hours, so no join is needed.
     """
     runs = trips.select("file_month").distinct()
-    valid = valid_trips(trips).groupBy("file_month").agg(
-        F.count_if(F.col("layout") != feeds.GREEN.name).alias("yellow"),
-        F.count_if(F.col("layout") == feeds.GREEN.name).alias("green"),
-    )
     has_pickup = F.col("pickups") > 0
     grid = activity.groupBy("file_month").agg(
+        (F.sum("pickups") - F.sum("green_pickups")).alias("yellow"),
+        F.sum("green_pickups").alias("green"),
         F.count_if(has_pickup).alias("pickups"),
         F.count_if(F.col("dropoffs") > 0).alias("dropoffs"),
         F.sum(F.when(has_pickup, F.col("d_cnt")).otherwise(F.lit(0))).alias("joined"),
         F.count_if(has_pickup & (F.col("d_cnt") > 0)).alias("final"),
     )
-    wide = runs.join(valid, "file_month", "left").join(grid, "file_month", "left").na.fill(0)
+    wide = runs.join(grid, "file_month", "left").na.fill(0)
     wide = wide.withColumn("union", F.col("yellow") + F.col("green"))
     wide = wide.select("file_month", *[F.col(s).cast("long").alias(s) for s in STAGES])
     long = wide.unpivot("file_month", list(STAGES), "stage", "n_rows")

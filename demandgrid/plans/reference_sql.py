@@ -19,7 +19,7 @@ BOX = "{lat} > 35 AND {lat} < 50 AND {lon} > -80 AND {lon} < -50"
 
 
 def _trimmed(v: str) -> str:
-    return f"regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({v})"
 
 
 def _text_ts(v: str) -> str:

@@ -69,7 +69,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, contex
     """The Spark DataFrame holds exactly the expected rows (any order; floats within ``rel``)."""
     columns = list(spark_df.columns)
     assert sorted(columns) == sorted(expected.columns), f"{context}: columns {columns} vs {list(expected.columns)}"
-    got = _normalise(spark_df.toPandas(), columns)
+    got = _normalise(pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=columns), columns)
     want = _normalise(expected, columns)
     assert len(got) == len(want), f"{context}: {len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
