@@ -68,7 +68,11 @@ def zorder_layout(df: DataFrame, key: str, partitions: int | None = None) -> Dat
     """Range-partition rows by a sortable key and sort each partition by it.
 
     Written as Parquet, each file then covers one key interval, so min/max
-    statistics let key-range filters skip files and row groups.
+    statistics let key-range filters skip files and row groups. The boundaries
+    come from a sample of the keys, so a dense region (an airport cell) is split
+    over several partitions rather than landing in one. The partition count
+    defaults to the session's shuffle partitions, which a cluster sizes to its
+    data.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, key).sortWithinPartitions(key)

@@ -122,6 +122,11 @@ def _green(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.read_feed_table(spark, tables_dir, feeds.GREEN)
 
 
+def green_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand table of the whole green feed, each trip end validated on its own."""
+    return feed_demand(_green(spark, tables_dir))
+
+
 def green_demand_absolute_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green-feed demand with frames as hours since 1970, without the yearly wrap."""
     return feed_demand(_green(spark, tables_dir), frame_modulus=None)
