@@ -173,7 +173,7 @@ def zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     lengths = sorted(r[0] for r in zones.select("len").distinct().collect())
     if not lengths:
-        return zones.select("zone_id", F.lit(None).cast("date").alias("pickup_date"), F.lit(0).cast("long").alias("pickups")).limit(0)
+        return spark.createDataFrame([], "zone_id bigint, pickup_date date, pickups bigint")
     longest = max(lengths)
     p = gh.add_cell(valid_pickups(feeds.all_feeds(spark, tables_dir)), "lat", "lon", longest, "cell_code")
     daily = p.groupBy(F.to_date("ts").alias("pickup_date"), "cell_code").agg(F.count(F.lit(1)).alias("pickups"))
