@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit --py-files demandgrid.zip -m demandgrid <job> <tables_dir> <output> [--format parquet|csv]
+    spark-submit --py-files demandgrid.zip demandgrid/__main__.py <job> <tables_dir> <output> [--format parquet|csv]
     python -m demandgrid --list
 """
 
@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from demandgrid.jobs import JOBS
+from demandgrid.session import apply_recommended
 
 
 def main(argv=None) -> int:
@@ -30,6 +31,7 @@ def main(argv=None) -> int:
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"demandgrid-{args.job}").getOrCreate()
+    apply_recommended(spark)
     result = JOBS[args.job](spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -16,6 +16,27 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# measured sizes (a side is broadcast only when its measured size is under the
+# threshold) and splits skewed shuffle partitions, such as a cell that holds a
+# large share of all pickups; RocksDB keeps large streaming state off the heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Set each recommended setting that the cluster's configuration leaves out."""
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, making sure RDD/DataFrame checkpoints use it."""

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgrid.session import path_exists
-
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -43,5 +41,3 @@ def batch_folder(root: str, batch_id: int) -> str:
     """The folder of one micro-batch's output; rewriting it on replay keeps sinks exactly-once."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
-
-__all__ = ["stream_parquet", "run_to_end", "batch_folder", "path_exists"]
