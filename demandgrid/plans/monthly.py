@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandgrid.operators import demand as dm
 from demandgrid.operators.endpoints import split_ends
@@ -22,6 +23,20 @@ from demandgrid.sources import feeds
 from demandgrid.sources.tables import table_path
 
 RUN = ("file_month",)
+ACTIVITY_SCHEMA = T.StructType(
+    [T.StructField("file_month", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("cell_code", "tf", "pickups", "dropoffs", "green_pickups", "d_cnt")]
+)
+DEMAND_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_month", T.StringType()),
+        T.StructField("tf", T.LongType()),
+        T.StructField("lat", T.FloatType()),
+        T.StructField("lon", T.FloatType()),
+        T.StructField("d_cnt", T.LongType()),
+        T.StructField("p_cnt", T.IntegerType()),
+    ]
+)
 STAGES = ("yellow", "green", "union", "pickups", "dropoffs", "joined", "final")
 YEAR_LAYOUTS = {"2014": feeds.YELLOW_2014, "2015": feeds.YELLOW_2015}
 
@@ -94,7 +109,7 @@ def monthly_demand_job(
     """
     trips = run_trips(spark, yellow_path, green_path, yellow_layout, months, fmt)
     run_activity(trips).write.mode("errorifexists").partitionBy("file_month").parquet(f"{out_dir}/activity")
-    activity = spark.read.parquet(f"{out_dir}/activity")
+    activity = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out_dir}/activity")
     (
         run_demand(activity)
         .write.mode("errorifexists")
@@ -170,6 +185,7 @@ def incremental_monthly_demand_job(
         todo = todo.join(spark.read.parquet(ledger), "file_month", "left_anti")
     todo = todo.checkpoint()
     if todo.limit(1).count() > 0:
+        # the pending months are at most the months of the period, so broadcasting them is bounded
         pending = trips.join(F.broadcast(todo), "file_month", "left_semi")
         table = run_demand(run_activity(pending))
         (
@@ -179,7 +195,9 @@ def incremental_monthly_demand_job(
             .parquet(f"{target}/demand")
         )
         todo.write.mode("append").parquet(ledger)
-    return spark.read.parquet(f"{target}/demand").select("file_month", "tf", "lat", "lon", "d_cnt", "p_cnt")
+    return spark.read.schema(DEMAND_TABLE_SCHEMA).parquet(f"{target}/demand").select(
+        "file_month", "tf", "lat", "lon", "d_cnt", "p_cnt"
+    )
 
 
 def incremental_monthly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
