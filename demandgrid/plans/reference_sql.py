@@ -429,7 +429,7 @@ FROM ({EXTRACT_CLEAN})
 LABEL_RANKS = f"""
 WITH c AS (SELECT extract_year, p_cnt, count(*) AS n_rows FROM ({EXTRACT_CLEAN}) GROUP BY ALL)
 SELECT extract_year, p_cnt, n_rows,
-  CAST(row_number() OVER (PARTITION BY extract_year ORDER BY n_rows DESC, CAST(p_cnt AS VARCHAR)) - 1 AS DOUBLE) AS label
+  CAST(row_number() OVER (PARTITION BY extract_year ORDER BY n_rows DESC, CAST(p_cnt AS VARCHAR) ASC NULLS LAST) - 1 AS DOUBLE) AS label
 FROM c
 """
 
@@ -450,7 +450,7 @@ WITH f AS ({CALENDAR_FEATURES}), r AS ({LABEL_RANKS})
 SELECT f.extract_year, f.tf, f.p_cnt, CAST(day AS DOUBLE) AS day, CAST(hour AS DOUBLE) AS hour,
   CAST(is_holiday AS DOUBLE) AS is_holiday, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon,
   CAST(d_cnt AS DOUBLE) AS d_cnt, r.label
-FROM f JOIN r ON f.extract_year = r.extract_year AND f.p_cnt = r.p_cnt
+FROM f JOIN r ON f.extract_year = r.extract_year AND f.p_cnt IS NOT DISTINCT FROM r.p_cnt
 """
 
 BASELINE_METRICS = f"""
