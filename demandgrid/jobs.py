@@ -37,6 +37,7 @@ JOBS = {
     "approx_duration_quantiles": cell_reports.approx_duration_quantiles,
     "daily_top_cells": cell_reports.daily_top_cells,
     "od_flows": cell_reports.od_flows,
+    "od_flows_hourly": cell_reports.od_flows_hourly,
     "occupied_cell_bounds": cell_reports.occupied_cell_bounds,
     "neighbourhood_pickups": cell_reports.neighbourhood_pickups,
     "neighbourhood_pickups_hourly": cell_reports.neighbourhood_pickups_hourly,

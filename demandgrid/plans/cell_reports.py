@@ -165,6 +165,20 @@ def od_flows(spark: SparkSession, tables_dir: str, precision: int = 5) -> DataFr
     )
 
 
+def od_flows_hourly(spark: SparkSession, tables_dir: str, precision: int = 5) -> DataFrame:
+    """Valid trips per pickup clock hour between pickup and drop-off cells, for dispatch by time of day."""
+    t = valid_trips(_trips(spark, tables_dir))
+    t = gh.add_cell(t, "pickup_lat", "pickup_lon", precision, "o_code")
+    t = gh.add_cell(t, "dropoff_lat", "dropoff_lon", precision, "d_code")
+    flows = t.groupBy(tfm.epoch_hours("pickup_ts").alias("h"), "o_code", "d_code").agg(F.count(F.lit(1)).alias("trips"))
+    return flows.select(
+        tfm.hour_start("h").alias("hour_start"),
+        gh.code_text("o_code", precision).alias("origin"),
+        gh.code_text("d_code", precision).alias("destination"),
+        "trips",
+    )
+
+
 # -- geometry and neighbourhoods -----------------------------------------------------------
 
 

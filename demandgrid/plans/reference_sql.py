@@ -252,6 +252,14 @@ SELECT {_text('oy', 'ox', 5)} AS origin, {_text('dy', 'dx', 5)} AS destination,
 FROM t GROUP BY oy, ox, dy, dx
 """
 
+OD_FLOWS_HOURLY = f"""
+WITH {ALL_TRIPS}, t AS (
+  SELECT date_trunc('hour', pickup_ts) AS h, {_lat_idx('pickup_lat', 5)} AS oy, {_lon_idx('pickup_lon', 5)} AS ox,
+    {_lat_idx('dropoff_lat', 5)} AS dy, {_lon_idx('dropoff_lon', 5)} AS dx FROM trips WHERE {TRIP_VALID})
+SELECT h AS hour_start, {_text('oy', 'ox', 5)} AS origin, {_text('dy', 'dx', 5)} AS destination, count(*) AS trips
+FROM t GROUP BY h, oy, ox, dy, dx
+"""
+
 OCCUPIED_CELL_BOUNDS = f"""
 WITH {ALL_TRIPS}, {ENDS}, e AS (SELECT {_lat_idx('lat', 6)} AS y, {_lon_idx('lon', 6)} AS x FROM ends)
 SELECT {_text('y', 'x', 6)} AS cell, y * 180.0 / 32768 - 90 AS s, x * 360.0 / 32768 - 180 AS w,
