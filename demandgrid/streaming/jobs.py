@@ -174,33 +174,43 @@ FIX_SCHEMA = T.StructType(
 )
 
 
+PASSED_SCHEMA = T.StructType(
+    FIX_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("fix_month", T.StringType())]
+)
+
+
 def streaming_fix_dedup_job(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Pass on the first copy received of each fix; later copies are dropped, never for lateness.
 
     Per batch, the earliest copy of each fix in the batch is kept (``min_by``), and
-    fixes already passed on in earlier batches are removed with an anti-join
-    against the output table. Output goes to one folder per batch.
+    fixes already passed on by earlier batches are removed with an anti-join on
+    (fix_id, fix month). Copies of a fix share ``fixed_at``, so the passed-on table
+    is partitioned by the month of ``fixed_at`` and each batch reads only the month
+    partitions its own fixes fall in: the lookup grows with the batch's time span,
+    not with the history. Output goes to one folder per batch, rewritten on replay.
     """
     fixes = stream_parquet(spark, source, max_files_per_trigger).select(*FIX_COLUMNS)
+    passed = f"{out_dir}/passed"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        firsts = first_received(batch)
-        passed = f"{out_dir}/passed"
+        firsts = first_received(batch).withColumn("fix_month", F.date_format("fixed_at", "yyyy-MM")).checkpoint()
         if path_exists(session, passed):
-            firsts = firsts.join(_seen_before(session, passed, batch_id), "fix_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(batch_folder(passed, batch_id))
+            # the distinct fix months of one batch: bounded by the months the batch spans
+            months = [r[0] for r in firsts.select("fix_month").distinct().collect()]
+            seen = (
+                session.read.schema(PASSED_SCHEMA)
+                .parquet(passed)
+                .where(F.col("fix_month").isin(months) & (F.col("batch") < batch_id))
+                .select("fix_id", "fix_month")
+            )
+            firsts = firsts.join(seen, ["fix_id", "fix_month"], "left_anti")
+        firsts.write.mode("overwrite").partitionBy("fix_month").parquet(batch_folder(passed, batch_id))
 
     run_to_end(_start(fixes.writeStream.foreachBatch(pass_on), checkpoint))
-    return spark.read.schema(FIX_SCHEMA).parquet(f"{out_dir}/passed").select(*FIX_COLUMNS)
-
-
-def _seen_before(spark: SparkSession, passed: str, batch_id: int) -> DataFrame:
-    """Fix ids passed on by batches before ``batch_id``."""
-    table = spark.read.parquet(passed)
-    return table.where(F.col("batch") < batch_id).select("fix_id")
+    return spark.read.schema(PASSED_SCHEMA).parquet(passed).select(*FIX_COLUMNS)
 
 
 # -- fixes per cell in event-time windows ----------------------------------------------------------
