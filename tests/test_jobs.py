@@ -191,3 +191,14 @@ def test_no_job_plan_uses_python_or_a_cross_product(spark):
         plan = _plan(job(spark, tables))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{job.__name__}: {bad}"
+
+
+@pytest.mark.parametrize("validity", ["endpoint", "trip"])
+def test_join_form_equals_window_form(spark, validity):
+    from demandgrid.operators import demand as dm
+
+    trips = feeds.all_feeds(spark, small_tables())
+    ends = demand_jobs.trip_ends(trips, validity, keep=())
+    window = dm.demand_table(ends).select("cell_code", "tf", "d_cnt", "p_cnt")
+    joined = dm.demand_table_by_join(ends).select("cell_code", "tf", "d_cnt", "p_cnt")
+    assert sorted(window.collect()) == sorted(joined.collect())
