@@ -8,7 +8,7 @@ and return the result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,17 +152,11 @@ def latest_frames(demand: DataFrame, n: int = 30) -> DataFrame:
     return (
         demand.orderBy(F.desc("tf"), "lat", "lon")
         .limit(n)
-        .withColumn("rank", F.row_number().over(_rank_window()).cast("int"))
+        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("tf"), "lat", "lon")).cast("int"))
         .select("rank", "tf", "lat", "lon", "d_cnt", "p_cnt")
     )
 
 
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("tf"), "lat", "lon")
-
-
 def green_latest_frames_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview of the 30 latest-frame rows of the green-feed demand table."""
     return latest_frames(feed_demand(_green(spark, tables_dir)), 30)
