@@ -202,3 +202,16 @@ def test_join_form_equals_window_form(spark, validity):
     window = dm.demand_table(ends).select("cell_code", "tf", "d_cnt", "p_cnt")
     joined = dm.demand_table_by_join(ends).select("cell_code", "tf", "d_cnt", "p_cnt")
     assert sorted(window.collect()) == sorted(joined.collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    tables = small_tables()
+    before = sorted(cell_reports.hourly_pickups_citywide(spark, tables).collect())
+    demand_before = sorted(demand_jobs.all_feeds_demand(spark, tables).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(cell_reports.hourly_pickups_citywide(spark, tables).collect()) == before
+        assert sorted(demand_jobs.all_feeds_demand(spark, tables).collect()) == demand_before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
