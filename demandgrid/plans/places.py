@@ -190,9 +190,14 @@ def zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_zorder_layout_job(trips: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
-    """Valid trips with a sortable pickup key, written range-clustered and sorted by it."""
+    """Valid trips with a sortable pickup key, written range-clustered and sorted by it.
+
+    Range partitioning samples its input in a pass of its own before the shuffle;
+    the keyed trips are checkpointed first so the feeds are scanned and parsed once
+    and both passes read the materialised rows.
+    """
     keyed = zo.add_key(valid_trips(trips), "pickup_lat", "pickup_lon", "__key")
-    keyed = keyed.withColumn("pickup_key", zo.sortable("__key")).drop("__key")
+    keyed = keyed.withColumn("pickup_key", zo.sortable("__key")).drop("__key").checkpoint()
     keys.zorder_layout(keyed, "pickup_key", partitions).write.mode("errorifexists").parquet(out_dir)
     return trips.sparkSession.read.parquet(out_dir)
 
