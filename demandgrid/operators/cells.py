@@ -98,20 +98,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .withColumnRenamed("src", "node")
         )
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         pointer = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         jumped = stepped.join(pointer, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")
+            "node", "before", F.least("label", F.coalesce("jump", "label")).alias("label")
         )
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "node")
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        # the previous label travels with each node, so the check reads only this round
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_iterations} rounds")
