@@ -119,16 +119,22 @@ def add_deinterleaved(df: DataFrame, code: str, ny: int, nx: int, y: str, x: str
     return df.withColumns({y: cy, x: cx})
 
 
+def _signed_floor(v: Column, quotient: Column) -> Column:
+    """floor(quotient), except that a negative ``v`` whose quotient underflowed to zero
+    (a subnormal coordinate) stays on the negative side, as exact arithmetic would."""
+    return F.when((v < 0) & (quotient == 0), F.lit(-1).cast("long")).otherwise(F.floor(quotient))
+
+
 def lat_index(lat, ny: int) -> Column:
     """Row index of the cell holding ``lat`` on a grid of 2^ny rows."""
     half = float(2 ** (ny - 1))
-    return F.floor(_col(lat) / F.lit(90.0) * F.lit(half)) + F.lit(2 ** (ny - 1))
+    return _signed_floor(_col(lat), _col(lat) / F.lit(90.0) * F.lit(half)) + F.lit(2 ** (ny - 1))
 
 
 def lon_index(lon, nx: int) -> Column:
     """Column index of the cell holding ``lon`` on a grid of 2^nx columns."""
     half = float(2 ** (nx - 1))
-    return F.floor(_col(lon) / F.lit(180.0) * F.lit(half)) + F.lit(2 ** (nx - 1))
+    return _signed_floor(_col(lon), _col(lon) / F.lit(180.0) * F.lit(half)) + F.lit(2 ** (nx - 1))
 
 
 def in_domain(lat, lon) -> Column:

@@ -71,13 +71,13 @@ def _bits(precision: int) -> tuple[int, int]:
 def _lat_idx(v: str, precision: int) -> str:
     ny, _ = _bits(precision)
     h = 2 ** (ny - 1)
-    return f"(CAST(floor({v} / 90 * {h}.0) AS BIGINT) + {h})"
+    return f"(CASE WHEN {v} < 0 AND {v} / 90 * {h}.0 = 0 THEN -1 ELSE CAST(floor({v} / 90 * {h}.0) AS BIGINT) END + {h})"
 
 
 def _lon_idx(v: str, precision: int) -> str:
     _, nx = _bits(precision)
     h = 2 ** (nx - 1)
-    return f"(CAST(floor({v} / 180 * {h}.0) AS BIGINT) + {h})"
+    return f"(CASE WHEN {v} < 0 AND {v} / 180 * {h}.0 = 0 THEN -1 ELSE CAST(floor({v} / 180 * {h}.0) AS BIGINT) END + {h})"
 
 
 def _code(y: str, x: str, ny: int, nx: int) -> str:

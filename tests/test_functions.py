@@ -156,3 +156,9 @@ def test_wall_clock_instant_round_trip(spark):
     df = spark.createDataFrame([("2014-03-09 02:30:00.123456",)], "s string").select(F.to_timestamp_ntz("s").alias("t"))
     row = df.select("t", timeframes.wall_clock(timeframes.as_instant("t")).alias("back")).first()
     assert row["t"] == row["back"]
+
+
+def test_subnormal_negative_coordinates_stay_west_and_south(spark):
+    df = spark.createDataFrame([(0.0, -5e-324), (-5e-324, 0.0)], "lat double, lon double")
+    rows = gh.add_cell(df, "lat", "lon", 12, "c").select(gh.code_text("c", 12).alias("g")).collect()
+    assert [r["g"] for r in rows] == ["ebpbpbpbpbpb", "kpbpbpbpbpbp"]
