@@ -41,3 +41,8 @@ def ascii_lower(text: Column) -> Column:
 def fold_remainder(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo the number of folds (null: empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def with_small(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored table for a join: broadcast if it is counted to be small, else left to the planner to shuffle."""
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -171,6 +171,12 @@ def trained_on(docs: DataFrame, held_out: Column | None = None) -> LanguageModel
     return fit(rows.select("text", "lang", F.xxhash64("doc_id").alias("ordering")))
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose text has a language; missing texts and those without letters go."""
+    language, score = free_name(docs, "_language"), free_name(docs, "_score")
+    return identify(docs, model, lang_pred=language, score=score).where(F.col(language) != UNDETERMINED).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them by id is held out from the fit."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -41,9 +41,12 @@ def drop_boilerplate(
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
     dropped: str | None = None,
+    length: str | None = None,
 ) -> DataFrame:
     """The same rows with boilerplate lines cut out of their text; ``dropped`` names a column for their number.
 
+    ``length`` names an existing column that holds the text's number of characters, to be kept right.
+
     Every row stays, also one whose text becomes empty; a missing text stays missing. Texts without
     boilerplate are unchanged to the character.
     """
@@ -55,7 +58,11 @@ def drop_boilerplate(
         F.col(listed).isNotNull(), F.filter(lines, lambda x: ~F.array_contains(F.col(listed), _line_key(x)))
     ).otherwise(lines)
     cut = docs.join(found, F.col(site).eqNullSafe(F.col(site_key)), "left").withColumn(kept, clean)
-    columns = [F.array_join(kept, "\n").alias(text) if c == text else F.col(c) for c in docs.columns]
+    new = {text: F.array_join(kept, "\n")}
+    if length:
+        shorter = F.size(lines) > F.size(kept)
+        new[length] = F.when(shorter, F.char_length(new[text]).cast(docs.schema[length].dataType)).otherwise(F.col(length))
+    columns = [new.get(c, F.col(c)).alias(c) for c in docs.columns]
     if dropped:
         columns.append((F.size(lines) - F.size(kept)).alias(dropped))
     return cut.select(*columns)
