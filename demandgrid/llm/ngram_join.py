@@ -5,8 +5,9 @@ on their full n-gram sets. Band and row counts follow from the similarity and th
 
 Large groups of near copies are never expanded into all pairs. Documents with equal n-gram sets
 count as one. In each band the rest is compared with one hub document first; what is thereby known
-to be connected needs no further comparison. Then all pairs that share a band and still lie in
-different groups are verified, so no connection is lost.
+to be connected needs no further comparison. Documents with too many n-grams of their own to be
+similar to any other are ruled out. Then all pairs that share a band, still lie in different groups
+and could be similar by their counts are verified, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -83,6 +84,36 @@ def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([overlap(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
 
+def _open_bands(members: DataFrame) -> DataFrame:
+    """The rows of those bands whose documents lie in more than one group."""
+    spread = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(spread.where("low < high").select("band"), "band")
+
+
+def _possible(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The rows of documents that can have a partner in their band at all, with ``size`` and ``common``.
+
+    ``common`` counts the n-grams that any other candidate has. A pair shares no more than that, so
+    a document with many n-grams of its own is ruled out without comparing it to anything.
+    """
+    members = stored(members, "spread-members")
+    grams = sets.join(members.select("node").distinct(), "node").mapInArrow(_gram_rows, "gram long, node long")
+    known = grams.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
+    common = grams.join(known, "gram").groupBy("node").agg(F.count("*").alias("common"))
+    counted = sets.select("node", (F.octet_length("grams") / 8).cast("long").alias("size")).join(common, "node")
+    members = stored(members.join(counted, "node"), "counted-members")
+    smallest = members.groupBy("band").agg(F.min("size").alias("smallest"))
+    union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
+    return members.join(smallest, "band").where(F.col("common") >= similarity * union).drop("smallest")
+
+
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            found = np.frombuffer(grams, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), node))], ["gram", "node"])
+
+
 def similar_documents(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Groups of documents connected by pairs of at least this similarity.
 
@@ -118,26 +149,34 @@ def similar_documents(docs: DataFrame, n: int = WORDS, similarity: float = SIMIL
         both = links.toDF("src", "dst").unionByName(links.toDF("dst", "src"))
         return stored(connected_components(nodes, both), "groups")
 
-    links, groups = None, nodes.withColumn("component", F.col("node"))
-    for extreme in (F.min, F.max):
-        members = shared.join(groups, "node")
-        hubs = members.groupBy("band").agg(extreme(F.struct("node", "component")).alias("hub"))
-        open_pairs = members.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
-        found = verified(open_pairs.groupBy(F.col("node").alias("a")).agg(extreme("hub.node").alias("b")))
-        links = found if links is None else links.unionByName(found)
-        groups = grouped(links)
+    # First each document against one hub, which connects most groups.
+    hubs = shared.groupBy("band").agg(F.min("node").alias("hub"))
+    links = verified(shared.join(hubs, "band").where("node != hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")))
+    groups = grouped(links)
+
+    # Then, in bands whose documents still lie in several groups, against the most typical one.
+    members = stored(_possible(_open_bands(shared.join(groups, "node")), sets, similarity), "open-members")
+    hubs = members.groupBy("band").agg(F.max(F.struct(F.col("common") / F.col("size"), "node", "component")).alias("hub"))
+    apart = members.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
+    links = links.unionByName(verified(apart.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()))
+    groups = grouped(links)
 
-    members = stored(shared.join(groups, "node"), "grouped-members")
+    # Last, every pair that could still connect two groups.
+    members = stored(_open_bands(members.drop("component").join(groups, "node")), "open-members")
+    # A pair that shares several bands is looked at in the lowest of them only.
+    lower = members.groupBy("node").agg(F.collect_list("band").alias("bands"))
+    members = members.join(lower, "node").withColumn("lower", F.filter("bands", lambda b: b < F.col("band"))).drop("bands")
     sizes = members.groupBy("band", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    main = stored(main.select("band", F.col("main.component").alias("main")), "main-groups")
-    open_members = members.join(with_small(main), "band")
-    minor = open_members.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("component_a"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"))
+    members = members.join(main.select("band", F.col("main.component").alias("main")), "band")
+    minor = members.where("component != main").select("band", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "common", "lower")])
+    most = F.least("common", "common_a")
     rest = (
-        minor.join(open_members.withColumnRenamed("node", "b"), "band")
-        .where("component != component_a and (component = main or a < b)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        minor.join(members, "band")
+        .where("component != component_a and (component = main or node_a < node)")
+        .where(most >= similarity * (F.col("size") + F.col("size_a") - most))
+        .where(~F.arrays_overlap("lower", "lower_a"))
+        .select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
     )
     links = stored(links.unionByName(verified(rest)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     groups = grouped(links)
