@@ -29,7 +29,7 @@ def trimmed(text) -> Column:
 def parse_decimal(text) -> Column:
     """A trimmed plain decimal number as double; null otherwise."""
     t = trimmed(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_timestamp(text) -> Column:
@@ -37,7 +37,7 @@ def parse_timestamp(text) -> Column:
     t = trimmed(text)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
+        return F.substring(t, start, length).try_cast("int")
 
     value = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)

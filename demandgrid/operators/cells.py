@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions import geohash as gh
+from demandgrid.session import checkpointed
 
 def block_offsets():
     """Array column of the nine (dy, dx) offsets of a 3x3 block."""
@@ -79,7 +80,7 @@ def text_neighbours(cells: DataFrame, text: str = "cell") -> DataFrame:
     return out.select(text, "position", "direction", gh.code_text_of_length("__n", "__len").alias("neighbour"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each node's connected component.
 
     ``nodes`` has a long column ``node``; ``edges`` has ``src`` and ``dst`` in both
@@ -89,8 +90,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     fixed point every component carries its smallest id. Each round is
     checkpointed to the session's checkpoint folder to keep the lineage short.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
+    while True:
         offered = (
             edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst")
             .groupBy("src")
@@ -104,10 +105,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         jumped = stepped.join(pointer, "label", "left").select(
             "node", "before", F.least("label", F.coalesce("jump", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = checkpointed(jumped)
         # the previous label travels with each node, so the check reads only this round
         changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_iterations} rounds")

@@ -16,6 +16,7 @@ from demandgrid.functions import timeframes as tfm
 from demandgrid.operators import cells
 from demandgrid.operators.endpoints import DROPOFF, PICKUP, valid_ends, valid_pickups
 from demandgrid.operators.validation import valid_trips
+from demandgrid.session import checkpointed
 from demandgrid.sources import feeds
 
 PRECISION = 6
@@ -232,7 +233,7 @@ def hotspot_components(spark: SparkSession, tables_dir: str, share: float = 0.00
     are at most ``1 / share`` busy cells whatever the data size. The total comes
     from a scalar subquery, evaluated once as its own small job.
     """
-    totals = cell_pickup_totals(spark, tables_dir).checkpoint()
+    totals = checkpointed(cell_pickup_totals(spark, tables_dir))
     overall = totals.select(F.sum("pickups")).scalar()
     busy = totals.where(F.col("pickups") >= F.lit(share) * overall).select("cell_code", "pickups")
     links = cells.neighbours(busy, PRECISION)

@@ -18,7 +18,8 @@ LAYOUTS = (feeds.GREEN, feeds.YELLOW_2014, feeds.YELLOW_2015)
 def harmonise_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write the canonical trips of all layouts as Parquet partitioned by layout and file_month."""
     trips = feeds.all_feeds(spark, tables_dir, LAYOUTS)
-    trips.write.mode("errorifexists").partitionBy("layout", "file_month").parquet(out_dir)
+    clustered = trips.hint("rebalance", "layout", "file_month")
+    clustered.write.mode("errorifexists").partitionBy("layout", "file_month").parquet(out_dir)
     return spark.read.schema(feeds.TRIP_SCHEMA).parquet(out_dir).select(*feeds.TRIP_COLUMNS)
 
 

@@ -59,9 +59,10 @@ def supply_demand_hourly(spark: SparkSession, tables_dir: str, precision: int =
     """Per clock hour and cell: distinct vehicles seen in GPS fixes and valid pickups.
 
     Both sides are aggregated to (hour, cell) and then stacked and summed, which
-    gives the full outer combination without an outer join.
+    gives the full outer combination without an outer join. A fix counts by its first copy that
+    has a position.
     """
-    fixes = first_received(read_table(spark, tables_dir, "gps_fixes")).where(F.col("zkey").isNotNull())
+    fixes = first_received(read_table(spark, tables_dir, "gps_fixes").where(F.col("zkey").isNotNull()))
     fixes = zo.add_corner(fixes, "zkey").select(tfm.epoch_hours("fixed_at").alias("h"), "vehicle_code", "lat", "lon")
     fixes = gh.add_cell(fixes, "lat", "lon", precision, "cell_code")
     supply = fixes.groupBy("h", "cell_code").agg(F.count_distinct("vehicle_code").alias("vehicles"))

@@ -18,7 +18,7 @@ from demandgrid.operators import demand as dm
 from demandgrid.operators.endpoints import split_ends
 from demandgrid.operators.validation import valid_trips
 from demandgrid.plans.demand_jobs import MONTHLY_DEMAND_SCHEMA, read_demand_csv
-from demandgrid.session import new_run_folder, path_exists
+from demandgrid.session import checkpointed, new_run_folder, path_exists
 from demandgrid.sources import feeds
 from demandgrid.sources.tables import table_path
 
@@ -108,10 +108,11 @@ def monthly_demand_job(
     and ``{out_dir}/stage_counts`` (Parquet). Returns the demand rows read back.
     """
     trips = run_trips(spark, yellow_path, green_path, yellow_layout, months, fmt)
-    run_activity(trips).write.mode("errorifexists").partitionBy("file_month").parquet(f"{out_dir}/activity")
+    run_activity(trips).hint("rebalance", "file_month").write.mode("errorifexists").partitionBy("file_month").parquet(f"{out_dir}/activity")
     activity = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{out_dir}/activity")
     (
         run_demand(activity)
+        .hint("rebalance", "file_month")
         .write.mode("errorifexists")
         .partitionBy("file_month")
         .option("header", True)
@@ -183,13 +184,14 @@ def incremental_monthly_demand_job(
     todo = trips.select("file_month").distinct()
     if path_exists(spark, ledger):
         todo = todo.join(spark.read.parquet(ledger), "file_month", "left_anti")
-    todo = todo.checkpoint()
+    todo = checkpointed(todo)
     if todo.limit(1).count() > 0:
         # the pending months are at most the months of the period, so broadcasting them is bounded
         pending = trips.join(F.broadcast(todo), "file_month", "left_semi")
         table = run_demand(run_activity(pending))
         (
-            table.write.mode("overwrite")
+            table.hint("rebalance", "file_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_month")
             .parquet(f"{target}/demand")

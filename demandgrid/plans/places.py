@@ -8,6 +8,8 @@ aggregates, so a hot cell is one row by the time it meets the reference side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from demandgrid.functions import zorder as zo
 from demandgrid.operators import cells, keys
 from demandgrid.operators.endpoints import valid_pickups
 from demandgrid.operators.validation import valid_trips
-from demandgrid.session import new_run_folder
+from demandgrid.session import folder_bytes, new_run_folder
 from demandgrid.sources import feeds
 from demandgrid.sources.tables import read_table
 
 # -- venues ------------------------------------------------------------------------------
 
 
+FILE_BYTES = 128 << 20  # of a range-clustered file
+
+
 def normalise_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Add ``norm_lat``, ``norm_lon`` and ``is_valid``.
 
@@ -161,29 +166,26 @@ def zone_cells_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily pickups per zone: every pickup whose 12-character geohash starts with the zone's.
+    """Daily pickups per zone: every pickup whose geohash starts with the zone's.
 
-    Pickups are first counted per day and cell at the longest zone length, then
-    each count is offered to the prefixes of the zone lengths that exist, and
-    the offers meet the zones in an equi-join on the prefix text. The set of
-    zone lengths has at most 12 values.
+    Each pickup is offered to the prefix lengths that zones have (at most 12) and
+    meets the distinct zone cells before anything is counted, so only pickups inside
+    a zone are aggregated. Zones that share a cell share its count.
     """
     zones = zone_cells(spark, tables_dir).where(gh.is_valid_text("geohash")).select(
-        "zone_id", "geohash", F.char_length("geohash").alias("len")
+        "zone_id", F.char_length("geohash").alias("len"), gh.text_code("geohash").alias("prefix")
     )
     lengths = sorted(r[0] for r in zones.select("len").distinct().collect())
     if not lengths:
         return spark.createDataFrame([], "zone_id bigint, pickup_date date, pickups bigint")
     longest = max(lengths)
     p = gh.add_cell(valid_pickups(feeds.all_feeds(spark, tables_dir)), "lat", "lon", longest, "cell_code")
-    daily = p.groupBy(F.to_date("ts").alias("pickup_date"), "cell_code").agg(F.count(F.lit(1)).alias("pickups"))
-    daily = daily.select("pickup_date", gh.code_text("cell_code", longest).alias("text"), "pickups")
-    offers = daily.select("pickup_date", "text", "pickups", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
-    offers = offers.groupBy("pickup_date", F.substr("text", F.lit(1), F.col("len")).alias("geohash")).agg(
-        F.sum("pickups").alias("pickups")
-    )
-    joined = offers.join(zones, "geohash")
-    return joined.groupBy("zone_id", "pickup_date").agg(F.sum("pickups").cast("long").alias("pickups"))
+    prefixes = [F.struct(F.lit(n).alias("len"), gh.parent_code("cell_code", longest, n).alias("prefix")) for n in lengths]
+    offers = p.select(F.to_date("ts").alias("pickup_date"), F.inline(F.array(*prefixes)))
+    inside = offers.join(zones.select("len", "prefix").distinct(), ["len", "prefix"])
+    daily = inside.groupBy("len", "prefix", "pickup_date").agg(F.count(F.lit(1)).alias("pickups"))
+    joined = daily.join(zones, ["len", "prefix"])
+    return joined.select("zone_id", "pickup_date", "pickups")
 
 
 # -- Z-order layout --------------------------------------------------------------------------
@@ -193,12 +195,17 @@ def trip_zorder_layout_job(trips: DataFrame, out_dir: str, partitions: int | Non
     """Valid trips with a sortable pickup key, written range-clustered and sorted by it.
 
     Range partitioning samples its input in a pass of its own before the shuffle;
-    the keyed trips are checkpointed first so the feeds are scanned and parsed once
-    and both passes read the materialised rows.
+    the keyed trips are written first so the feeds are scanned and parsed once. Their
+    size sets the number of output files.
     """
+    spark = trips.sparkSession
     keyed = zo.add_key(valid_trips(trips), "pickup_lat", "pickup_lon", "__key")
-    keyed = keyed.withColumn("pickup_key", zo.sortable("__key")).drop("__key").checkpoint()
-    keys.zorder_layout(keyed, "pickup_key", partitions).write.mode("errorifexists").parquet(out_dir)
+    keyed = keyed.withColumn("pickup_key", zo.sortable("__key")).drop("__key")
+    unsorted = new_run_folder(spark, "keyed-trips")
+    keyed.write.parquet(unsorted)
+    files = partitions or math.ceil(folder_bytes(spark, unsorted) / FILE_BYTES) or 1
+    rows = spark.read.schema(keyed.schema).parquet(unsorted)
+    keys.zorder_layout(rows, "pickup_key", files).write.mode("errorifexists").parquet(out_dir)
     return trips.sparkSession.read.parquet(out_dir)
 
 

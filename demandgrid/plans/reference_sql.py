@@ -569,7 +569,7 @@ SELECT fix_date, count(*) AS fixes, count(*) FILTER (WHERE delay > 3600) AS late
 SUPPLY_DEMAND_HOURLY = f"""
 WITH {ALL_TRIPS}, {PICKUPS},
 f AS (SELECT vehicle_code, fixed_at, {_KEY_Y} * 180.0 / 4294967296 - 90 AS lat, {_KEY_X} * 360.0 / 4294967296 - 180 AS lon
-  FROM ({FIX_DEDUP}) WHERE zkey IS NOT NULL),
+  FROM ({FIX_DEDUP.replace("gps_fixes", "(SELECT * FROM gps_fixes WHERE zkey IS NOT NULL)")})),
 s AS (SELECT date_trunc('hour', fixed_at) AS h, {_lat_idx('lat', 6)} AS y, {_lon_idx('lon', 6)} AS x, count(DISTINCT vehicle_code) AS vehicles FROM f GROUP BY ALL),
 d AS (SELECT date_trunc('hour', ts) AS h, y, x, count(*) AS pickups FROM pickups GROUP BY ALL)
 SELECT h AS hour_start, {_text('y', 'x', 6)} AS cell, CAST(coalesce(s.vehicles, 0) AS BIGINT) AS vehicles,

@@ -144,5 +144,10 @@ def month_pattern_filter(pattern: str) -> Column:
     """A file_month filter from a month or a glob of months ("2014-*", "2015-0[1-6]")."""
     if not re.fullmatch(r"[0-9\-*?\[\]]+", pattern):
         raise ValueError(f"not a month pattern: {pattern!r}")
+    # Plain comparisons reach the Parquet scan; a regular expression does not.
+    if not re.search(r"[*?\[]", pattern):
+        return F.col("file_month") == pattern
+    if re.fullmatch(r"[0-9\-]+\*", pattern):
+        return F.col("file_month").startswith(pattern[:-1])
     regex = "^" + pattern.replace("*", ".*").replace("?", ".") + "$"
     return F.col("file_month").rlike(regex)

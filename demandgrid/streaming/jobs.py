@@ -23,7 +23,7 @@ from demandgrid.functions import zorder as zo
 from demandgrid.operators.endpoints import valid_ends
 from demandgrid.operators.validation import pickup_is_valid, with_status
 from demandgrid.plans.fixes import FIX_COLUMNS, first_received
-from demandgrid.session import path_exists
+from demandgrid.session import checkpointed, path_exists
 from demandgrid.sources import feeds
 from demandgrid.streaming.sources import batch_folder, run_to_end, stream_parquet
 
@@ -196,7 +196,7 @@ def streaming_fix_dedup_job(
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        firsts = first_received(batch).withColumn("fix_month", F.date_format("fixed_at", "yyyy-MM")).checkpoint()
+        firsts = checkpointed(first_received(batch).withColumn("fix_month", F.date_format("fixed_at", "yyyy-MM")))
         if path_exists(session, passed):
             # the distinct fix months of one batch: bounded by the months the batch spans
             months = [r[0] for r in firsts.select("fix_month").distinct().collect()]
@@ -256,11 +256,16 @@ def streaming_trip_validation_job(
 ) -> DataFrame:
     """Validate arriving trips; valid rows go to ``status=valid``, rejects with reason to ``status=rejected``.
 
-    One file sink partitioned by status writes both tables in the same commit.
+    Each batch replaces its own partition of either table, so a replayed batch counts once and both
+    folders can be read on their own.
     """
     trips = feeds.harmonise(stream_parquet(spark, source, max_files_per_trigger), layout)
-    tagged = with_status(trips)
-    writer = tagged.writeStream.outputMode("append").format("parquet").partitionBy("status").option("path", out_dir)
-    run_to_end(_start(writer, checkpoint))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tagged = with_status(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("status", "batch").parquet(out_dir)
+
+    run_to_end(_start(trips.writeStream.foreachBatch(publish), checkpoint))
     out = spark.read.parquet(out_dir)
     return out.select("file_month", *feeds.CANONICAL_FIELDS, "reason")

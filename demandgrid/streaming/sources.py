@@ -20,7 +20,8 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     watches folders. The schema is taken from the table as it is now.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # By default files much older than the newest one are ignored; here every file counts.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):

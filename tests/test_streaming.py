@@ -1,6 +1,7 @@
 """Streaming jobs fed in several batches, stopped and restarted, end equal to the batch result."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 from compare import assert_same_rows, duckdb_result
@@ -36,6 +37,8 @@ def _feed_in_two_runs(scratch, table, run_job, order=None):
         os.rename(p, os.path.join(src, os.path.basename(p)))
     run_job(src)
     for p in parts[2:]:
+        # late deliveries may carry a modification time far behind the files already read
+        os.utime(p, (time.time() - 10 * 86400,) * 2)
         os.rename(p, os.path.join(src, os.path.basename(p)))
     return run_job(src)
 
