@@ -80,7 +80,8 @@ def test_passages_survive_small_edits(spark):
     rng = random.Random(3)
     passage = _text(rng, 70)
     rows = [(i, " ".join(_text(rng, 50) + _edited(rng, passage, i % 3) + _text(rng, 40)), 0) for i in range(12)]
-    rows += [(i, " ".join(_text(rng, 200)), 0) for i in range(12, 20)] + [(20, rows[15][1], 0), (21, None, 0), (22, "short", 0), (23, "short", 0)]
+    rows += [(i, " ".join(_text(rng, 200)), 0) for i in range(12, 20)]
+    rows += [(20, rows[15][1], 0), (21, None, 0), (22, "short", 0), (23, "short", 0)]
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id for r in found} | {r.match_id for r in found} == {*range(12), 15, 20}
     for r in found:
