@@ -62,30 +62,27 @@ def best_branches(nodes: DataFrame, n_best: int = 1) -> DataFrame:
         same_tree("tree", "t") & (F.col("node") == F.col("n")),
         "left_anti",
     ).select("tree", "node")
-    jumps, n_nodes = [jump], max(1, jump.count())
-    while 2 ** len(jumps) <= 2 * n_nodes and not jumps[-1].where("up is not null").isEmpty():
-        low = jumps[-1]
-        high = low.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("up2"), F.col("steps").alias("steps2"), F.col("sum").alias("sum2"))
-        jumps.append(
-            stored(
-                low.join(high, same_tree("tree", "t") & (F.col("up") == F.col("n")), "left").select(
-                    "tree",
-                    "node",
-                    F.col("up2").alias("up"),
-                    (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
-                    (F.col("sum") + F.coalesce("sum2", F.lit(0.0))).alias("sum"),
-                ),
-                "reply-jumps",
-            )
+    # Nodes that have reached their root are done and take no part in further rounds.
+    done, below = jump.where("up is null"), jump.where("up is not null")
+    jumps, n_nodes = [below], max(1, jump.count())
+    while 2 ** len(jumps) <= 2 * n_nodes and not below.isEmpty():
+        above = below.unionByName(done).toDF("t", "n", "up2", "steps2", "sum2")
+        further = stored(
+            below.join(above, same_tree("tree", "t") & (F.col("up") == F.col("n"))).select(
+                "tree", "node", F.col("up2").alias("up"), (F.col("steps") + F.col("steps2")).alias("steps"), (F.col("sum") + F.col("sum2")).alias("sum")
+            ),
+            "reply-jumps",
         )
+        done, below = done.unionByName(further.where("up is null")), further.where("up is not null")
+        jumps.append(below)
     rank = F.row_number().over(W.partitionBy("tree").orderBy(F.desc("sum"), F.desc("steps"), F.asc("node")))
-    chosen = _rooted(jumps[-1], leaves).withColumn("rank", rank).where(F.col("rank") <= n_best)
+    chosen = _rooted(done, leaves).withColumn("rank", rank).where(F.col("rank") <= n_best)
     path = stored(
         chosen.select("tree", F.col("node").alias("leaf"), F.col("sum").alias("branch_score"), F.col("steps").alias("depth"), "node"), "reply-paths"
     )
     # All ancestors of the chosen leaves: each round adds those 1, 2, 4, ... steps above what is known.
     for k, step in enumerate(jumps[:-1]):
-        above = step.where("up is not null").select(F.col("tree").alias("t"), F.col("node").alias("n"), "up")
+        above = step.select(F.col("tree").alias("t"), F.col("node").alias("n"), "up")
         further = path.join(above, same_tree("tree", "t") & (F.col("node") == F.col("n"))).select(
             "tree", "leaf", "branch_score", (F.col("depth") - 2**k).alias("depth"), F.col("up").alias("node")
         )
@@ -93,9 +90,9 @@ def best_branches(nodes: DataFrame, n_best: int = 1) -> DataFrame:
     return path
 
 
-def _rooted(last: DataFrame, leaves: DataFrame) -> DataFrame:
+def _rooted(done: DataFrame, leaves: DataFrame) -> DataFrame:
     leaves = leaves.toDF("t", "n")
-    return last.where("up is null").join(leaves, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_semi")
+    return done.join(leaves, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_semi")
 
 
 def format_branches(nodes: DataFrame, n_best: int = 1, trained_role: str = "assistant") -> DataFrame:
