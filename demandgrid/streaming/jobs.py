@@ -3,8 +3,8 @@
 Every job keeps its progress in a checkpoint folder; stopping and restarting
 with the same checkpoint resumes without losing or repeating rows. Sinks are
 exactly-once: the Parquet file sink commits through its own log, and
-``foreachBatch`` sinks write each micro-batch into a folder named by its batch
-id with overwrite, so a batch replayed after a failure replaces its own output.
+``foreachBatch`` sinks write into folders named by the batch id with overwrite,
+so a batch replayed after a failure replaces its own output.
 
 Each job function takes explicit source, output and checkpoint paths and runs
 until the input available now is consumed (``availableNow``); on a live feed
@@ -13,7 +13,7 @@ the same plan runs with a processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,8 @@ from demandgrid.functions import timeframes as tfm
 from demandgrid.functions import zorder as zo
 from demandgrid.operators.endpoints import valid_ends
 from demandgrid.operators.validation import pickup_is_valid, with_status
-from demandgrid.plans.fixes import FIX_COLUMNS, first_received
-from demandgrid.session import checkpointed, path_exists
+from demandgrid.plans.fixes import FIX_COLUMNS
+from demandgrid.session import new_run_folder, path_exists
 from demandgrid.sources import feeds
 from demandgrid.streaming.sources import batch_folder, run_to_end, stream_parquet
 
@@ -37,6 +37,54 @@ def _start(writer, checkpoint: str, trigger_once: bool = True):
     return writer.start()
 
 
+# -- cell-hour tables kept in versions of 30 days ---------------------------------------------------
+
+
+# Shorter periods rewrite less per batch, but leave one small file per period when rows are spread widely.
+PERIOD_HOURS = 30 * 24
+WINDOW_SCHEMA = "h long, cell_code long, pickups long, period int, version long"
+UPSERT_SCHEMA = "h long, cell_code long, pickups long, dropoffs long, period int, version long"
+
+
+def newest_periods(spark: SparkSession, target: str, schema: str, periods: list[int] | None = None, before: int | None = None) -> DataFrame:
+    """The newest version of every period of a table, or of the given ones from before a version."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(schema).parquet(target)
+    if periods is not None:
+        versions = versions.where(F.col("period").isin(periods))
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    # One row per period; both columns are folder names, so no data is read for them.
+    newest = versions.groupBy("period").agg(F.max("version").alias("version")).collect()
+    if not newest:
+        return spark.createDataFrame([], schema)
+    folders = [f"{target.rstrip('/')}/period={row.period}/version={row.version}" for row in newest]
+    return spark.read.schema(schema).option("basePath", target).parquet(*folders)
+
+
+def merge_periods(target: str, delta: DataFrame, version: int, *merged: Column) -> None:
+    """Merge rows per (``h``, ``cell_code``) into a table, writing a new version of the periods they touch.
+
+    Each new version starts from the newest earlier one of its period and replaces itself when it is
+    written again, so a replayed batch counts once. Other periods are neither read nor written. Older
+    versions stay until a retention job of the table's owner removes them.
+    """
+    spark = delta.sparkSession
+    delta = delta.withColumn("period", F.floor(F.col("h") / PERIOD_HOURS).cast("int")).withColumn("version", F.lit(version).cast("long"))
+    changes = new_run_folder(spark, "merged-rows")
+    delta.write.parquet(changes)
+    delta = spark.read.schema(delta.schema).parquet(changes)
+    periods = [row.period for row in delta.select("period").distinct().collect()]
+    if not periods:
+        return
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in delta.schema)
+    earlier = newest_periods(spark, target, schema, periods, before=version)
+    table = earlier.unionByName(delta).groupBy("period", "h", "cell_code").agg(*merged).withColumn("version", F.lit(version).cast("long"))
+    writer = table.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("period", "version").parquet(target)
+
+
 # -- hourly pickups, late rows update their hour -----------------------------------------------
 
 
@@ -50,29 +98,23 @@ def pickup_windows(trips: DataFrame, precision: int = PRECISION) -> DataFrame:
 def streaming_pickup_counts_job(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, layout: feeds.Layout = feeds.YELLOW_2015, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Maintain hourly pickups per cell; every batch publishes the windows it changed.
+    """Maintain hourly pickups per cell; every batch publishes what it changed.
 
-    The state holds one running count per (hour, cell). Update mode emits the new
-    total of each changed window; each batch's updates land in their own folder,
-    and the current table is the latest update of each window.
+    The state holds one running count per (hour, cell). Update mode emits the new total of each
+    changed window. Totals only grow, so the larger of two is the newer one.
     """
     trips = feeds.harmonise(stream_parquet(spark, source, max_files_per_trigger), layout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            batch_folder(f"{out_dir}/updates", batch_id)
-        )
+        merge_periods(out_dir, batch, batch_id, F.max("pickups").alias("pickups"))
 
-    writer = pickup_windows(trips).writeStream.outputMode("update").foreachBatch(publish)
-    run_to_end(_start(writer, checkpoint))
+    run_to_end(_start(pickup_windows(trips).writeStream.outputMode("update").foreachBatch(publish), checkpoint))
     return current_pickup_windows(spark, out_dir)
 
 
 def current_pickup_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published table: the latest update of every (window, cell)."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("h", "cell_code").agg(F.max_by("pickups", "batch").alias("pickups"))
-    return latest.select(
+    """The published table: every (window, cell) with its latest count."""
+    return newest_periods(spark, out_dir, WINDOW_SCHEMA).select(
         tfm.hour_start("h").alias("window_start"), gh.code_text("cell_code", PRECISION).alias("cell"), "pickups"
     )
 
@@ -80,61 +122,9 @@ def current_pickup_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- upsert of cell-hour pickups and drop-offs ---------------------------------------------------------
 
 
-UPSERT_SCHEMA = T.StructType(
-    [
-        T.StructField("h", T.LongType()),
-        T.StructField("cell_code", T.LongType()),
-        T.StructField("pickups", T.LongType()),
-        T.StructField("dropoffs", T.LongType()),
-    ]
-)
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed versions of a versioned target table (folders with a _SUCCESS marker)."""
-    if not path_exists(spark, target):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _version_folder(target: str, version: int) -> str:
-    return f"{target.rstrip('/')}/v={version:012d}"
-
-
-def upsert_counts(spark: SparkSession, target: str, delta: DataFrame, version: int) -> None:
-    """Write version ``version`` of the target: the newest earlier version plus ``delta``.
-
-    Counts of matching keys add up and new keys are inserted. Rewriting the same
-    version from the same earlier version is idempotent, which is what makes a
-    replayed batch count once.
-    """
-    earlier = [v for v in _versions(spark, target) if v < version]
-    merged = delta
-    if earlier:
-        base = spark.read.schema(UPSERT_SCHEMA).parquet(_version_folder(target, earlier[-1]))
-        merged = base.unionByName(delta)
-    merged = merged.groupBy("h", "cell_code").agg(
-        F.sum("pickups").cast("long").alias("pickups"), F.sum("dropoffs").cast("long").alias("dropoffs")
-    )
-    merged.write.mode("overwrite").parquet(_version_folder(target, version))
-
-
 def current_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed version of an upserted cell-hour table, rendered."""
-    versions = _versions(spark, target)
-    if versions:
-        table = spark.read.schema(UPSERT_SCHEMA).parquet(_version_folder(target, versions[-1]))
-    else:
-        table = spark.createDataFrame([], UPSERT_SCHEMA)
-    return table.select(
+    """The upserted cell-hour table as it stands, rendered."""
+    return newest_periods(spark, target, UPSERT_SCHEMA).select(
         tfm.hour_start("h").alias("hour_start"),
         gh.code_text("cell_code", PRECISION).alias("cell"),
         "pickups",
@@ -154,7 +144,7 @@ def streaming_demand_upsert_job(
             F.count_if(F.col("side") == "pickup").alias("pickups"),
             F.count_if(F.col("side") == "dropoff").alias("dropoffs"),
         )
-        upsert_counts(batch.sparkSession, target, delta, batch_id)
+        merge_periods(target, delta, batch_id, *[F.sum(c).alias(c) for c in ("pickups", "dropoffs")])
 
     run_to_end(_start(trips.writeStream.foreachBatch(merge), checkpoint))
     return current_counts(spark, target)
@@ -174,9 +164,17 @@ FIX_SCHEMA = T.StructType(
 )
 
 
-PASSED_SCHEMA = T.StructType(
-    FIX_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("fix_month", T.StringType())]
-)
+def new_fixes(fixes: DataFrame) -> DataFrame:
+    """Streaming: the fixes that no earlier batch has brought, each as its first copy received.
+
+    The state holds a fix's first copy and the times of the first and the latest batch that brought
+    it. All rows of a batch carry the batch's own time, also when it is replayed, so the two are
+    equal only in the batch where the fix is new.
+    """
+    known = fixes.withColumn("brought", F.current_timestamp()).groupBy("fix_id").agg(
+        F.min_by(F.struct(*FIX_COLUMNS), "received_at").alias("first"), F.min("brought").alias("since"), F.max("brought").alias("latest")
+    )
+    return known.where(F.col("since") == F.col("latest")).select("first.*")
 
 
 def streaming_fix_dedup_job(
@@ -184,33 +182,17 @@ def streaming_fix_dedup_job(
 ) -> DataFrame:
     """Pass on the first copy received of each fix; later copies are dropped, never for lateness.
 
-    Per batch, the earliest copy of each fix in the batch is kept (``min_by``), and
-    fixes already passed on by earlier batches are removed with an anti-join on
-    (fix_id, fix month). Copies of a fix share ``fixed_at``, so the passed-on table
-    is partitioned by the month of ``fixed_at`` and each batch reads only the month
-    partitions its own fixes fall in: the lookup grows with the batch's time span,
-    not with the history. Output goes to one folder per batch, rewritten on replay.
+    A batch looks up its own fixes in keyed state and reads nothing of what was passed on before.
+    Output goes to one folder per batch, rewritten on replay.
     """
     fixes = stream_parquet(spark, source, max_files_per_trigger).select(*FIX_COLUMNS)
     passed = f"{out_dir}/passed"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = checkpointed(first_received(batch).withColumn("fix_month", F.date_format("fixed_at", "yyyy-MM")))
-        if path_exists(session, passed):
-            # the distinct fix months of one batch: bounded by the months the batch spans
-            months = [r[0] for r in firsts.select("fix_month").distinct().collect()]
-            seen = (
-                session.read.schema(PASSED_SCHEMA)
-                .parquet(passed)
-                .where(F.col("fix_month").isin(months) & (F.col("batch") < batch_id))
-                .select("fix_id", "fix_month")
-            )
-            firsts = firsts.join(seen, ["fix_id", "fix_month"], "left_anti")
-        firsts.write.mode("overwrite").partitionBy("fix_month").parquet(batch_folder(passed, batch_id))
-
-    run_to_end(_start(fixes.writeStream.foreachBatch(pass_on), checkpoint))
-    return spark.read.schema(PASSED_SCHEMA).parquet(passed).select(*FIX_COLUMNS)
+        batch.write.mode("overwrite").parquet(batch_folder(passed, batch_id))
+
+    run_to_end(_start(new_fixes(fixes).writeStream.outputMode("update").foreachBatch(pass_on), checkpoint))
+    return spark.read.schema(FIX_SCHEMA).parquet(passed).select(*FIX_COLUMNS)
 
 
 # -- fixes per cell in event-time windows ----------------------------------------------------------

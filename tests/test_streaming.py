@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 from compare import assert_same_rows, duckdb_result
 from conftest import odd_tables, small_tables
+from pyspark.sql import functions as F
 
 from demandgrid.plans import reference_sql as sql
 from demandgrid.streaming import jobs
@@ -43,12 +44,24 @@ def _feed_in_two_runs(scratch, table, run_job, order=None):
     return run_job(src)
 
 
+def _forget_last_batch(checkpoint):
+    """Take back the last batch's commit, as if the job had died right after writing its output."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_pickup_counts_survive_a_restart(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     result = _feed_in_two_runs(
         scratch, "yellow_trips_2015", lambda src: jobs.streaming_pickup_counts_job(spark, src, out, ck, max_files_per_trigger=1)
     )
     assert_same_rows(result, duckdb_result(odd_tables(), sql.STREAMING_PICKUP_COUNTS), context="pickup windows")
+    _forget_last_batch(ck)
+    replayed = jobs.streaming_pickup_counts_job(spark, os.path.join(scratch, "incoming"), out, ck)
+    assert_same_rows(replayed, duckdb_result(odd_tables(), sql.STREAMING_PICKUP_COUNTS), context="replayed windows")
 
 
 def test_upsert_applies_each_batch_once(spark, scratch):
@@ -57,15 +70,24 @@ def test_upsert_applies_each_batch_once(spark, scratch):
         scratch, "yellow_trips_2015", lambda src: jobs.streaming_demand_upsert_job(spark, src, out, ck, max_files_per_trigger=1)
     )
     assert_same_rows(result, duckdb_result(odd_tables(), sql.STREAMING_DEMAND_UPSERT), context="upsert")
-    # replaying the last batch rewrites its version from the same base: counts do not change
-    versions = jobs._versions(spark, out)
-    last = versions[-1]
-    import pyspark.sql.functions as F
+    _forget_last_batch(ck)
+    replayed = jobs.streaming_demand_upsert_job(spark, os.path.join(scratch, "incoming"), out, ck)
+    assert_same_rows(replayed, duckdb_result(odd_tables(), sql.STREAMING_DEMAND_UPSERT), context="replayed upsert")
+
+
+def test_merge_leaves_other_periods_alone(spark, scratch):
+    out = os.path.join(scratch, "target")
+
+    def merge(version, *rows):
+        delta = spark.createDataFrame(list(rows), "h long, cell_code long, pickups long")
+        jobs.merge_periods(out, delta, version, F.sum("pickups").alias("pickups"))
 
-    delta = spark.read.parquet(jobs._version_folder(out, last)).limit(0).select("h", "cell_code", "pickups", "dropoffs")
-    before = jobs.current_counts(spark, out).agg(F.sum("pickups")).first()[0]
-    jobs.upsert_counts(spark, out, delta.union(delta), last)
-    assert jobs.current_counts(spark, out).agg(F.sum("pickups")).first()[0] <= before
+    merge(0, (5, 1, 2), (1000, 1, 7))
+    merge(1, (6, 1, 1), (5, 1, 3))
+    merge(1, (6, 1, 1), (5, 1, 3))
+    table = jobs.newest_periods(spark, out, jobs.WINDOW_SCHEMA)
+    assert sorted(map(tuple, table.collect())) == [(5, 1, 5, 0, 1), (6, 1, 1, 0, 1), (1000, 1, 7, 1, 0)]
+    assert os.listdir(os.path.join(out, "period=1")) == ["version=0"]
 
 
 def test_fix_dedup_passes_each_fix_once(spark, scratch):
@@ -77,6 +99,9 @@ def test_fix_dedup_passes_each_fix_once(spark, scratch):
         order=[("received_at", "ascending")],
     )
     assert_same_rows(result, duckdb_result(odd_tables(), sql.STREAMING_FIX_DEDUP), context="fix dedup")
+    _forget_last_batch(ck)
+    replayed = jobs.streaming_fix_dedup_job(spark, os.path.join(scratch, "incoming"), out, ck)
+    assert_same_rows(replayed, duckdb_result(odd_tables(), sql.STREAMING_FIX_DEDUP), context="replayed fix dedup")
 
 
 def test_trip_validation_routes_every_row_once(spark, scratch):
