@@ -36,6 +36,11 @@ JOBS = {
     "approx_distinct_cells_daily": cell_reports.approx_distinct_cells_daily,
     "approx_duration_quantiles": cell_reports.approx_duration_quantiles,
     "daily_top_cells": cell_reports.daily_top_cells,
+    "cell_dwell_balance": cell_reports.cell_dwell_balance,
+    "demand_restatements": cell_reports.demand_restatements,
+    "balanced_regions": cell_reports.balanced_regions,
+    "demand_by_run_window": demand_jobs.green_demand_by_run_window,
+    "forecast_monthly_backtest": forecast.forecast_monthly_backtest,
     "od_flows": cell_reports.od_flows,
     "od_flows_hourly": cell_reports.od_flows_hourly,
     "occupied_cell_bounds": cell_reports.occupied_cell_bounds,

@@ -115,6 +115,58 @@ def cell_balance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("day", _cell_text(), "pickups", "dropoffs", (F.col("dropoffs") - F.col("pickups")).alias("net"))
 
 
+def cell_dwell_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour and cell: drop-offs minus pickups accumulated since midnight, to show where idle cabs build up.
+
+    The running sum covers at most the 24 hours of one cell and day.
+    """
+    counts = end_cells(spark, tables_dir).groupBy(tfm.epoch_hours("ts").alias("h"), "cell_code").agg(
+        F.count_if(F.col("side") == PICKUP).alias("pickups"),
+        F.count_if(F.col("side") == DROPOFF).alias("dropoffs"),
+    )
+    since_midnight = Window.partitionBy("cell_code", F.floor(F.col("h") / 24)).orderBy("h")
+    balance = F.sum(F.col("dropoffs") - F.col("pickups")).over(since_midnight)
+    return counts.withColumn("balance", balance).select(
+        tfm.hour_start("h").alias("hour_start"), _cell_text(), "pickups", "dropoffs", "balance"
+    )
+
+
+def demand_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly pickup counts that rows in later monthly files change: as published, restated, and the last such file."""
+    p = pickup_cells(spark, tables_dir)
+    late = F.coalesce(F.col("file_month") > F.substring(F.col("ts").cast("string"), 1, 7), F.lit(False))
+    counts = p.groupBy(tfm.epoch_hours("ts").alias("h"), "cell_code").agg(
+        F.count_if(~late).alias("published"),
+        F.count(F.lit(1)).alias("restated"),
+        F.max(F.when(late, F.col("file_month"))).alias("last_file"),
+    )
+    changed = counts.where("restated > published")
+    return changed.select(tfm.hour_start("h").alias("hour_start"), _cell_text(), "published", "restated", "last_file")
+
+
+def balanced_regions(spark: SparkSession, tables_dir: str, parts: int = 1000) -> DataFrame:
+    """The map cut into cells that each hold at most one part in ``parts`` of all pickups.
+
+    A cell above that bound is split into its 32 children, down to 12 characters. At most
+    ``parts`` cells of one length can be above it, so the table of split cells stays small.
+    """
+    longest = gh.MAX_PRECISION
+    counts = pickup_cells(spark, tables_dir, longest).groupBy("cell_code").agg(F.count(F.lit(1)).alias("pickups"))
+    prefixes = [
+        F.struct(F.lit(n).alias("precision"), gh.parent_code("cell_code", longest, n).alias("prefix"))
+        for n in range(1, longest + 1)
+    ]
+    levels = counts.select("pickups", F.inline(F.array(*prefixes)))
+    levels = checkpointed(levels.groupBy("precision", "prefix").agg(F.sum("pickups").alias("pickups")))
+    total = levels.where("precision = 1").select(F.sum("pickups")).scalar()
+    crowded = F.col("pickups") * parts > total
+    split = levels.where(crowded).select((F.col("precision") + 1).alias("precision"), F.col("prefix").alias("parent"))
+    children = levels.withColumn("parent", F.shiftright("prefix", 5)).join(split, ["precision", "parent"], "left_semi")
+    cells_of_all = levels.where("precision = 1").unionByName(children.drop("parent"))
+    regions = cells_of_all.where(~crowded | (F.col("precision") == longest))
+    return regions.select(gh.code_text_of_length("prefix", "precision").alias("region"), "precision", "pickups")
+
+
 def approx_distinct_cells_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per day: exact pickups and a HyperLogLog++ estimate of distinct pickup cells."""
     p = pickup_cells(spark, tables_dir)

@@ -147,6 +147,25 @@ def green_demand_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFra
     return feed_demand(_green(spark, tables_dir), keep_unmatched=True)
 
 
+def green_demand_by_run_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green-feed demand per monthly file, beside the measure over all files, to compare monthly and one-run tables.
+
+    ``d_cnt`` counts drop-off hours of the same file, ``d_cnt_one_run`` those of all files. All
+    windows share one shuffle by cell; a cell has at most one row per file and hour.
+    """
+    ends = trip_ends(_green(spark, tables_dir), ENDPOINT, keep=("file_month",))
+    activity = dm.cell_hour_activity(ends, ["file_month"]).repartition("cell_code")
+    # An hour with drop-offs in several files counts once: in its busiest file.
+    busiest = Window.partitionBy("cell_code", "tf").orderBy(F.desc("dropoffs"), "file_month")
+    once = activity.withColumn("counts", (F.row_number().over(busiest) == 1) & (F.col("dropoffs") > 0))
+    upto = Window.partitionBy("cell_code").orderBy("tf").rangeBetween(Window.unboundedPreceding, 2)
+    once = once.withColumn("d_cnt_one_run", F.count_if("counts").over(upto))
+    measured = dm.with_dropoff_measure(once, ["file_month"]).where("pickups > 0 and d_cnt_one_run > 0")
+    return dm.with_centre(measured).select(
+        "file_month", "tf", "lat", "lon", "d_cnt", "d_cnt_one_run", F.col("pickups").cast("int").alias("p_cnt")
+    )
+
+
 def latest_frames(demand: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` latest-frame rows in a total order (tf desc, lat, lon), ranked from 1."""
     return (

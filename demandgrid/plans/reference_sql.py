@@ -236,6 +236,35 @@ SELECT day, {_text('y', 'x', 6)} AS cell, count(*) FILTER (WHERE side = 'pickup'
 FROM e GROUP BY day, y, x
 """
 
+CELL_DWELL_BALANCE = f"""
+WITH {ALL_TRIPS}, {ENDS}, e AS (SELECT side, date_trunc('hour', ts) AS h, {_lat_idx('lat', 6)} AS y, {_lon_idx('lon', 6)} AS x FROM ends),
+c AS (SELECT h, y, x, count(*) FILTER (WHERE side = 'pickup') AS pickups, count(*) FILTER (WHERE side = 'dropoff') AS dropoffs
+  FROM e GROUP BY h, y, x)
+SELECT c.h AS hour_start, {_text('c.y', 'c.x', 6)} AS cell, c.pickups, c.dropoffs, CAST(sum(b.dropoffs - b.pickups) AS BIGINT) AS balance
+FROM c JOIN c AS b ON b.y = c.y AND b.x = c.x AND CAST(b.h AS DATE) = CAST(c.h AS DATE) AND b.h <= c.h
+GROUP BY c.h, c.y, c.x, c.pickups, c.dropoffs
+"""
+
+DEMAND_RESTATEMENTS = f"""
+WITH {ALL_TRIPS}, {ENDS}, e AS (
+  SELECT date_trunc('hour', ts) AS h, {_lat_idx('lat', 6)} AS y, {_lon_idx('lon', 6)} AS x, file_month,
+    coalesce(file_month > strftime(ts, '%Y-%m'), false) AS late
+  FROM ends WHERE side = 'pickup')
+SELECT h AS hour_start, {_text('y', 'x', 6)} AS cell, count(*) FILTER (WHERE NOT late) AS published, count(*) AS restated,
+  max(file_month) FILTER (WHERE late) AS last_file
+FROM e GROUP BY h, y, x HAVING bool_or(late)
+"""
+
+BALANCED_REGIONS = f"""
+WITH {ALL_TRIPS}, {ENDS},
+u AS (SELECT {_text(_lat_idx('lat', 12), _lon_idx('lon', 12), 12)} AS g, count(*) AS k FROM ends WHERE side = 'pickup' GROUP BY g),
+e AS (SELECT g, k, n, substr(g, 1, n) AS prefix FROM u, range(1, 13) AS r(n)),
+l AS (SELECT prefix, sum(k) AS held FROM e GROUP BY prefix),
+r AS (SELECT g, any_value(k) AS k, coalesce(min(n) FILTER (WHERE held * 1000 <= (SELECT sum(k) FROM u)), 12) AS n
+  FROM e JOIN l USING (prefix) GROUP BY g)
+SELECT substr(g, 1, n) AS region, CAST(n AS INTEGER) AS precision, CAST(sum(k) AS BIGINT) AS pickups FROM r GROUP BY 1, 2
+"""
+
 DAILY_TOP_CELLS = f"""
 WITH {ALL_TRIPS}, {PICKUPS}, c AS (
   SELECT CAST(ts AS DATE) AS pickup_date, {_text('y', 'x', 6)} AS cell, count(*) AS pickups
@@ -358,6 +387,19 @@ DEMAND_NO_LOOKAHEAD = _demand(GREEN_ONLY, "endpoint", condition="d.tf BETWEEN p.
 DEMAND_TRIP_MEASURE = _demand(GREEN_ONLY, "endpoint", measure="sum(d.d_cnt)")
 DEMAND_KEEP_UNMATCHED = _demand(GREEN_ONLY, "endpoint", join="LEFT JOIN")
 
+_CENTRE_LAT, _CENTRE_LON = _centre("p.y", "p.x", 6, True)
+DEMAND_BY_RUN_WINDOW = f"""
+WITH {GREEN_ONLY}, {ENDS},
+e AS (SELECT file_month, side, {FRAME.format(ts='ts')} AS tf, {_lat_idx('lat', 6)} AS y, {_lon_idx('lon', 6)} AS x FROM ends),
+p AS (SELECT file_month, tf, y, x, CAST(count(*) AS INTEGER) AS p_cnt FROM e WHERE side = 'pickup' GROUP BY ALL),
+d AS (SELECT DISTINCT file_month, tf, y, x FROM e WHERE side = 'dropoff')
+SELECT p.file_month, p.tf, {_CENTRE_LAT} AS lat, {_CENTRE_LON} AS lon,
+  count(DISTINCT d.tf) FILTER (WHERE d.file_month IS NOT DISTINCT FROM p.file_month) AS d_cnt,
+  count(DISTINCT d.tf) AS d_cnt_one_run, p.p_cnt
+FROM p JOIN d ON d.y = p.y AND d.x = p.x AND d.tf <= p.tf + 2
+GROUP BY p.file_month, p.tf, p.y, p.x, p.p_cnt
+"""
+
 LATEST_FRAMES_TOP = f"""
 WITH g AS ({DEMAND_GREEN_FEED})
 SELECT CAST(row_number() OVER (ORDER BY tf DESC, lat, lon) AS INTEGER) AS rank, tf, lat, lon, d_cnt, p_cnt

@@ -156,6 +156,33 @@ def test_feature_importances_sum_to_one(spark):
     assert math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-9)
 
 
+def test_forecasts_of_counts_are_finite_and_use_every_row(spark):
+    tables = small_tables()
+    years = forecast.demand_extract_clean(spark, tables).groupBy("extract_year").count().collect()
+    extract = dict(map(tuple, years))
+    row = forecast.forecast_count_label(spark, tables).first()
+    assert row["n_test"] == extract[2015] and 0 < row["n_train"] <= extract[2014]
+    assert math.isfinite(row["rmse"]) and row["r2"] <= 1
+    hourly = demand_jobs.all_feeds_demand(spark, tables).groupBy(F.year("hour_start")).count().collect()
+    hours = dict(map(tuple, hourly))
+    row = forecast.forecast_from_trips(spark, tables).first()
+    assert (row["n_train"], row["n_test"]) == (hours[2014], hours[2015])
+    assert math.isfinite(row["rmse"]) and row["r2"] <= 1
+
+
+def test_backtest_scores_each_month_with_the_months_before(spark):
+    # Made-up demand: 3 pickups at every hour of January and February, then 3 or 5 by hour in March.
+    hours = spark.sql("SELECT explode(sequence(timestamp_ntz'2014-01-01', timestamp_ntz'2014-03-31 23:00:00', interval 6 hours)) AS hour_start")
+    busy = (F.month("hour_start") == 3) & (F.hour("hour_start") == 12)
+    rows = hours.select("hour_start", F.lit(40.7).alias("lat"), F.lit(-74.0).alias("lon"), F.lit(1).alias("d_cnt"), F.when(busy, 5).otherwise(3).alias("p_cnt"))
+    february, march = forecast.monthly_backtest(forecast.with_true_calendar(rows)).orderBy("test_month").collect()
+    assert tuple(february) == ("2014-02", 31 * 4, 28 * 4, 0.0, None)
+    assert march[:3] == ("2014-03", 59 * 4, 31 * 4)
+    # All training labels are 3: a quarter of the rows is off by 2, and the variance is 3/4.
+    assert math.isclose(march["rmse"], 1.0) and math.isclose(march["r2"], 1 - 1 / 0.75)
+    assert forecast.monthly_backtest(forecast.with_true_calendar(rows.where("hour_start < '2014-02-01'"))).count() == 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

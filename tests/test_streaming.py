@@ -2,12 +2,15 @@
 
 import os
 import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 from compare import assert_same_rows, duckdb_result
 from conftest import odd_tables, small_tables
 from pyspark.sql import functions as F
 
+from demandgrid.functions import geohash as gh
+from demandgrid.functions import zorder as zo
 from demandgrid.plans import reference_sql as sql
 from demandgrid.streaming import jobs
 
@@ -117,11 +120,14 @@ def test_fix_cell_windows_close_and_count_every_fix(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     src = os.path.join(small_tables(), "gps_fixes.parquet")
     result = jobs.streaming_fix_cell_counts_job(spark, src, out, ck)
-    # every emitted window is 15 minutes wide and counts at least one fix
-    for r in result.collect():
-        assert (r["window_end"] - r["window_start"]).total_seconds() == 900
-        assert r["fixes"] >= 1
-    # windows older than the watermark hold all distinct keyed fixes of their span
-    total = result.groupBy().sum("fixes").first()[0]
-    distinct = spark.read.parquet(src).where("zkey IS NOT NULL").select("fix_id").distinct().count()
-    assert 0 < total <= distinct
+    rows = result.collect()
+    assert rows and all((r["window_end"] - r["window_start"]).total_seconds() == 900 for r in rows)
+    # One batch drops nothing for lateness, so each closed window holds every distinct fix of its span.
+    fixes = zo.add_corner(spark.read.parquet(src).where("zkey IS NOT NULL").dropDuplicates(["fix_id"]), "zkey")
+    fixes = gh.add_cell(fixes, "lat", "lon").withColumn("cell", gh.code_text("cell_code"))
+    closed = max(r["window_end"] for r in rows)
+    expected = Counter(
+        (r["fixed_at"].replace(minute=r["fixed_at"].minute // 15 * 15, second=0, microsecond=0), r["cell"]) for r in fixes.collect()
+    )
+    expected = {key: n for key, n in expected.items() if key[0] < closed}
+    assert {(r["window_start"], r["cell"]): r["fixes"] for r in rows} == expected
