@@ -8,6 +8,11 @@ count as one. In each band the rest is compared with one hub document first; wha
 to be connected needs no further comparison. Documents with too many n-grams of their own to be
 similar to any other are ruled out. Then all pairs that share a band, still lie in different groups
 and could be similar by their counts are verified, so no connection is lost.
+
+Links are counted afterwards. Similar documents lie in the same group, so each pair of different
+n-gram sets within a group is compared once. Large groups are cut into blocks, and each pair of
+blocks is compared as a whole: one matrix product gives the common n-grams of all its pairs, and
+only a sum per document leaves it.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 256
+BLOCK = 128  # documents
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -114,12 +120,59 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), node))], ["gram", "node"])
 
 
-def similar_documents(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many n-grams each two of the sets have in common."""
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, several = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), holders > 1
+    wanted = several[column]
+    owner, column = owner[wanted], (np.cumsum(several) - 1)[column[wanted]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(several.sum()), width):  # bounds the memory that long texts take
+        low, high = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def _links_between(similarity: float):
+    """For two blocks of a group, or one block and itself: how many similar documents each one has in the other."""
+
+    def linked(blocks: pa.Table) -> pa.Table:
+        block, copies = blocks["block"].to_numpy(), blocks["copies"].to_numpy()
+        sets = [np.frombuffer(grams, np.uint64) for grams in blocks["grams"].to_pylist()]
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
+        similar = common / (sizes[:, None] + sizes - common) >= similarity
+        if blocks["low"][0] == blocks["high"][0]:
+            np.fill_diagonal(similar, False)
+        else:
+            similar &= block[:, None] != block
+        return pa.table({"node": blocks["node"], "linked": similar @ copies})
+
+    return linked
+
+
+def _link_counts(groups: DataFrame, sets: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``linked``, the number of documents with another, similar n-gram set."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size")).where("size > 1")
+    members = groups.join(sizes, "component").join(copies, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    paired = members.join(sets, "node").select("component", "node", "copies", "grams", "block", other)
+    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    counted = paired.groupBy("component", "low", "high").applyInArrow(_links_between(similarity), "node long, linked long")
+    return counted.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
+def similar_documents(
+    docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True
+) -> DataFrame:
     """Groups of documents connected by pairs of at least this similarity.
 
     Returns one row per document row: doc_id, text_key (hash of the text), class_id (smallest doc_id
-    of the group), class_size, n_links (other documents found equal or similar to this one by direct
-    comparison; at least 1 in a group of several) and is_first (true for exactly one row per group).
+    of the group), class_size, n_links (how many other documents are equal or similar to this one; null
+    without ``count_links``) and is_first (true for exactly one row per group).
     Texts without words are each a group of their own. A text of fewer than ``n`` words is one n-gram.
     """
     bands, rows = choose_bands(similarity, recall)
@@ -178,15 +231,16 @@ def similar_documents(docs: DataFrame, n: int = WORDS, similarity: float = SIMIL
         .where(~F.arrays_overlap("lower", "lower_a"))
         .select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
     )
-    links = stored(links.unionByName(verified(rest)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    groups = grouped(links)
+    groups = grouped(links.unionByName(verified(rest)))
 
     copies = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"))
-    ends = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
-    degree = ends.join(copies.toDF("other", "copies"), "other").groupBy("node").agg(F.sum("copies").alias("linked"))
-    per_node = copies.join(groups, "node", "left").join(degree, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
-    )
+    per_node = copies.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if count_links:
+        per_node = per_node.join(_link_counts(groups, sets, copies, similarity), "node", "left")
+        n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+    else:
+        n_links = F.lit(None).cast("long")
+    per_node = per_node.select("node", "component", n_links.alias("n_links"))
     rows_of = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key", "row")
     placed = stored(
         signed.select("doc_id", "text_key", "node", F.monotonically_increasing_id().alias("row")).join(per_node, "node", "left"), "placed-documents"
@@ -197,14 +251,14 @@ def similar_documents(docs: DataFrame, n: int = WORDS, similarity: float = SIMIL
         "text_key",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("class_size"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) if count_links else F.col("n_links")).alias("n_links"),
         (F.col("node").isNull() | (F.col("row") == F.col("first.row"))).alias("is_first"),
     )
 
 
 def drop_similar(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Keep one document of each group of similar ones, with all its columns."""
-    kept = similar_documents(docs, n, similarity).where("is_first")
+    kept = similar_documents(docs, n, similarity, count_links=False).where("is_first")
     # A missing id and text can stand in several rows that all stay, hence the count.
     kept = stored(kept.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.count("*").alias("_n")), "kept-documents")
     same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_key"])

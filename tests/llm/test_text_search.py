@@ -45,6 +45,24 @@ def test_near_copies_form_one_class(spark):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_every_similar_document_is_a_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    rng = random.Random(5)
+    base = _text(rng, 150)
+    rows = [(i, " ".join(_edited(rng, base, i % 6)), 0) for i in range(90)]
+    three = _text(rng, 200)
+    rows += [(90 + i, " ".join(_edited(rng, three, 1)), 0) for i in range(3)]
+    rows += [(93, rows[90][1], 0), (94, " ".join(_text(rng, 80)), 0), (95, None, 0)]
+    sets = [ngram_join._gram_set(text, 5) for _, text, _ in rows]
+    expected = {}
+    for i, a in enumerate(sets):
+        both = [len(np.intersect1d(a, b)) for b in sets]
+        expected[i] = sum(i != j and c > 0 and c >= 0.8 * (len(a) + len(b) - c) for j, (b, c) in enumerate(zip(sets, both, strict=True)))
+    assert [expected[i] for i in range(90, 96)] == [3, 3, 3, 3, 0, 0]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.n_links for r in found.collect()} == expected
+
+
 def test_band_choice_reaches_the_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= ngram_join.MAX_HASHES
