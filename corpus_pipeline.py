@@ -13,7 +13,10 @@ from demandgrid.llm.common import stored, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
+    """Drop missing texts and texts without a letter, which have no language.
+
+    No document goes for the language it is in, or for lack of a label.
+    """
     return language_id.keep_identified(docs, language_id.trained_on(docs))
 
 

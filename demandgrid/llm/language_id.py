@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -155,8 +156,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pre
 
     @F.pandas_udf("lang string, score double")
     def predicted(texts):
-        import pandas as pd
-
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
     found = free_name(docs, "_found")
@@ -172,7 +171,18 @@ def trained_on(docs: DataFrame, held_out: Column | None = None) -> LanguageModel
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows whose text has a language; missing texts and those without letters go."""
+    """The rows whose text has a language; missing texts and those without letters go.
+
+    A model without languages, as a table without labels gives, tells nothing about a text. Then the
+    letters alone decide.
+    """
+    if not model.languages:
+
+        @F.pandas_udf("boolean")
+        def lettered(texts: pd.Series) -> pd.Series:
+            return pd.Series([text is not None and bool(_LETTER.search(text)) for text in texts], dtype=bool)
+
+        return docs.where(lettered("text"))
     language, score = free_name(docs, "_language"), free_name(docs, "_score")
     return identify(docs, model, lang_pred=language, score=score).where(F.col(language) != UNDETERMINED).select(*docs.columns)
 

@@ -27,6 +27,12 @@ def test_texts_without_letters_are_undetermined(spark):
     assert language_id.identify(docs.drop("score"), language_id.trained_on(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "ein Satz", None), (3, "12 + 3", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(docs, language_id.trained_on(docs))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_scores_beat_single_token_frequencies(spark):
     docs = table(spark, small_tables(), "documents").select("doc_id", "text")
     rows = {r.doc_id: r for r in language_model.document_scores(spark, small_tables()).collect()}
