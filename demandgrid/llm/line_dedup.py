@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from demandgrid.llm.common import free_name, stored, table
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 3  # two copies of a page on a small site keep their text
 
 
 def _line_key(line: Column) -> Column:

@@ -47,6 +47,12 @@ def test_lines_are_judged_within_their_site(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_small_sites_lose_their_menu_but_no_copied_page(spark):
+    rows = [(1, "menu\none", "small"), (2, "menu\ntwo", "small"), (3, "menu\ncopied", "small"), (4, "menu\ncopied", "small")]
+    clean = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: "one", 2: "two", 3: "copied", 4: "copied"}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), "big", i) for i in range(900)] + [(i, "one two three", "small", i) for i in range(900, 910)]
     rows += [(5, "same row", None, 0)] * 30 + [(2000, None, "empty", 0), (None, "a b", "big", 0)]
