@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from demandgrid.session import new_run_folder
@@ -46,3 +49,24 @@ def fold_remainder(doc_id: Column, folds: int) -> Column:
 def with_small(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """A stored table for a join: broadcast if it is counted to be small, else left to the planner to shuffle."""
     return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def joined_by_frequency(rows: DataFrame, facts: DataFrame, key: str, weight: str, most: int = 100_000) -> DataFrame:
+    """Join rows with the one fact of their key, where a few keys hold most of the rows.
+
+    ``weight`` tells how many rows a key has. Keys that hold at least one row in ``most`` (so there are
+    at most ``most`` of them) meet a broadcast table; only the rows of the other keys are shuffled. Both
+    tables are read twice, so they should be stored ones.
+    """
+    total = facts.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    often = (F.col(weight) * most >= total) & (F.octet_length(F.col(key).cast("string")) <= 64)
+    frequent, others = facts.where(often), facts.where(~often)
+    met = rows.join(F.broadcast(frequent), key)
+    return met.unionByName(rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(others, key))
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, where a row gives more than it takes."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
