@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from demandgrid.plans import cell_reports, demand_jobs, feed_jobs, fixes, forecast, monthly, places
+from demandgrid.plans import cell_reports, demand_jobs, feed_jobs, fixes, forecast, monthly, next_week, places, search_profile, steady_state, zone_tags
 from demandgrid.streaming import tables as streaming_tables
 
 JOBS = {
@@ -41,6 +41,10 @@ JOBS = {
     "balanced_regions": cell_reports.balanced_regions,
     "demand_by_run_window": demand_jobs.green_demand_by_run_window,
     "forecast_monthly_backtest": forecast.forecast_monthly_backtest,
+    "trip_zone_tagging": zone_tags.trip_zone_tagging,
+    "search_precision_profile": search_profile.search_precision_profile,
+    "cab_steady_state": steady_state.cab_steady_state,
+    "forecast_next_week": next_week.forecast_next_week,
     "od_flows": cell_reports.od_flows,
     "od_flows_hourly": cell_reports.od_flows_hourly,
     "occupied_cell_bounds": cell_reports.occupied_cell_bounds,

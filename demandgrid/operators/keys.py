@@ -17,16 +17,29 @@ from pyspark.sql import functions as F
 from demandgrid.functions import geohash as gh
 from demandgrid.functions import zorder as zo
 from demandgrid.operators.cells import block_offsets
+from demandgrid.session import stored_table
 
 
 def block_prefixes(probes: DataFrame, probe_id: str, key: str, bits: int) -> DataFrame:
-    """(probe_id, prefix): the distinct key prefixes of each probe's 3x3 block."""
-    if bits > 62:
-        raise ValueError("key-range blocks are computed for prefixes of at most 62 bits")
-    ymask, xmask = gh.axis_masks(bits)
-    staged = probes.select(probe_id, zo.key_prefix(F.col(key), bits).alias("__p"), F.inline(block_offsets()))
-    staged = staged.select(probe_id, gh.step_code("__p", ymask, xmask, F.col("dy"), F.col("dx")).alias("prefix"))
-    return staged.where(F.col("prefix").isNotNull()).distinct()
+    """(probe_id, prefix): the distinct key prefixes of each probe's 3x3 block, for 1 to 64 bits.
+
+    A prefix of 64 bits is a whole key, stored bit for bit. Stepping on codes of over 62 bits would leave
+    the range of a long, so there the step is taken on the row and column index, of at most 32 bits each.
+    """
+    if bits <= 62:
+        ymask, xmask = gh.axis_masks(bits)
+        staged = probes.select(probe_id, zo.key_prefix(F.col(key), bits).alias("__p"), F.inline(block_offsets()))
+        staged = staged.select(probe_id, gh.step_code("__p", ymask, xmask, F.col("dy"), F.col("dx")).alias("prefix"))
+        return staged.where(F.col("prefix").isNotNull()).distinct()
+    ny, nx = zo.prefix_split(bits)
+    # Stored, so that the key's own expression is not repeated for every bit step.
+    indices = gh.add_deinterleaved(stored_table(probes.select(probe_id, key), "probe-keys"), key, zo.AXIS_BITS, zo.AXIS_BITS, "__y", "__x")
+    own = [F.shiftright(F.col(c), zo.AXIS_BITS - n).alias(c) for c, n in (("__y", ny), ("__x", nx))]
+    stepped = indices.select(probe_id, *own, F.inline(block_offsets())).select(
+        probe_id, (F.col("__y") + F.col("dy")).alias("__y"), F.pmod(F.col("__x") + F.col("dx"), F.lit(2**nx)).alias("__x")
+    )
+    inside = stepped.where((F.col("__y") >= 0) & (F.col("__y") < 2**ny))
+    return inside.select(probe_id, gh.interleave("__y", "__x", ny, nx).alias("prefix")).distinct()
 
 
 def merged_ranges(prefixes: DataFrame, probe_id: str, bits: int) -> DataFrame:
@@ -36,6 +49,7 @@ def merged_ranges(prefixes: DataFrame, probe_id: str, bits: int) -> DataFrame:
     running sum inside each probe, at most nine rows per probe). lo = 0 and
     hi = 2^64 become null.
     """
+    prefixes = prefixes.withColumn("prefix", zo.unsigned_decimal("prefix"))
     w = Window.partitionBy(probe_id).orderBy("prefix")
     runs = prefixes.withColumn(
         "__new", F.coalesce((F.col("prefix") != F.lag("prefix").over(w) + 1).cast("int"), F.lit(1))

@@ -680,3 +680,39 @@ SELECT file_month, pickup_ts, dropoff_ts, pickup_lat, pickup_lon, dropoff_lat, d
   END AS reason
 FROM trips
 """
+
+_END_TEXT = {
+    end: f"CASE WHEN {BOX.format(lat=f'{end}_lat', lon=f'{end}_lon')} THEN "
+    f"{_text(_lat_idx(f'{end}_lat', 12), _lon_idx(f'{end}_lon', 12), 12)} END"
+    for end in ("pickup", "dropoff")
+}
+
+TRIP_ZONE_TAGGING = f"""
+WITH {ALL_TRIPS}, t AS (SELECT *, {_END_TEXT['pickup']} AS p, {_END_TEXT['dropoff']} AS d FROM trips),
+ends AS (SELECT p AS cell FROM t UNION SELECT d FROM t),
+zoned AS (SELECT cell, zone_id FROM ends JOIN zone_cells ON {_VALID_ZONE} AND starts_with(cell, geohash)
+  QUALIFY row_number() OVER (PARTITION BY cell ORDER BY length(geohash) DESC, updated_at DESC NULLS LAST, zone_id) = 1)
+SELECT layout, file_month, pickup_ts, dropoff_ts, pz.zone_id AS pickup_zone, dz.zone_id AS dropoff_zone
+FROM t LEFT JOIN zoned AS pz ON pz.cell = p LEFT JOIN zoned AS dz ON dz.cell = d
+"""
+
+# All 3x3 blocks of all precisions as rows and columns of the grid; a key's code interleaves both, columns first.
+SEARCH_PRECISION_PROFILE = f"""
+WITH {_VENUE_KEYS},
+grid AS (SELECT p, p // 2 AS ny, p - p // 2 AS nx FROM (SELECT unnest(range(1, 65)) AS p)),
+f AS (SELECT {_KEY_Y} AS fy, {_KEY_X} AS fx FROM (SELECT *, row_number() OVER (PARTITION BY fix_id ORDER BY received_at) AS k
+  FROM gps_fixes WHERE zkey IS NOT NULL) WHERE k = 1),
+blocks AS (SELECT DISTINCT p, ny, nx, venue_id, (ky >> (32 - ny)) + dy AS y, ((kx >> (32 - nx)) + dx + (1::BIGINT << nx)) % (1::BIGINT << nx) AS x
+  FROM vk, grid, (SELECT unnest([-1, 0, 1]) AS dy), (SELECT unnest([-1, 0, 1]) AS dx)
+  WHERE (ky >> (32 - ny)) + dy >= 0 AND (ky >> (32 - ny)) + dy < (1::BIGINT << ny)),
+codes AS (SELECT p, venue_id, list_sum(list_transform(range(32), lambda k:
+  (((x >> k) & 1)::HUGEINT << (2 * k + CASE WHEN nx = ny THEN 1 ELSE 0 END)) + (((y >> k) & 1)::HUGEINT << (2 * k + CASE WHEN nx = ny THEN 0 ELSE 1 END))))
+  ::HUGEINT AS code FROM blocks),
+runs AS (SELECT p, count(*) AS key_ranges FROM (SELECT p, code - lag(code) OVER (PARTITION BY p, venue_id ORDER BY code) AS step FROM codes)
+  WHERE step IS NULL OR step > 1 GROUP BY p),
+held AS (SELECT p, fy >> (32 - ny) AS y, fx >> (32 - nx) AS x, count(*) AS n FROM f, grid GROUP BY ALL),
+hits AS (SELECT p, venue_id, sum(n) AS n FROM blocks JOIN held USING (p, y, x) GROUP BY p, venue_id),
+met AS (SELECT p, sum(n) AS matches, count(*) AS venues_hit FROM hits GROUP BY p)
+SELECT CAST(p AS INTEGER) AS p, CAST(coalesce(key_ranges, 0) AS BIGINT) AS key_ranges, CAST(coalesce(matches, 0) AS BIGINT) AS matches,
+  coalesce(venues_hit, 0) AS venues_hit FROM grid LEFT JOIN runs USING (p) LEFT JOIN met USING (p)
+"""

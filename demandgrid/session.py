@@ -64,6 +64,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """The table written to a new folder and read back, so that the planner knows its true size."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Size of all files in a folder, on whatever file system the path names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

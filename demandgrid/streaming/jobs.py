@@ -22,7 +22,7 @@ from demandgrid.functions import timeframes as tfm
 from demandgrid.functions import zorder as zo
 from demandgrid.operators.endpoints import valid_ends
 from demandgrid.operators.validation import pickup_is_valid, with_status
-from demandgrid.plans.fixes import FIX_COLUMNS
+from demandgrid.plans.fixes import FIX_COLUMNS, first_received
 from demandgrid.session import new_run_folder, path_exists
 from demandgrid.sources import feeds
 from demandgrid.streaming.sources import batch_folder, run_to_end, stream_parquet
@@ -165,34 +165,42 @@ FIX_SCHEMA = T.StructType(
 
 
 def new_fixes(fixes: DataFrame) -> DataFrame:
-    """Streaming: the fixes that no earlier batch has brought, each as its first copy received.
+    """Streaming: the fixes that a batch brings for the first time, or in a copy received earlier than any before.
 
-    The state holds a fix's first copy and the times of the first and the latest batch that brought
-    it. All rows of a batch carry the batch's own time, also when it is replayed, so the two are
-    equal only in the batch where the fix is new.
+    The state holds a fix's first copy received, the time of the batch that brought it and that of the
+    latest batch that brought any copy. All rows of a batch carry the batch's own time, also when it is
+    replayed, so the two are equal only in the batch whose copy is passed on.
     """
     known = fixes.withColumn("brought", F.current_timestamp()).groupBy("fix_id").agg(
-        F.min_by(F.struct(*FIX_COLUMNS), "received_at").alias("first"), F.min("brought").alias("since"), F.max("brought").alias("latest")
+        F.min_by(F.struct(*FIX_COLUMNS), "received_at").alias("first"),
+        F.min_by("brought", "received_at").alias("since"),
+        F.max("brought").alias("latest"),
     )
     return known.where(F.col("since") == F.col("latest")).select("first.*")
 
 
+def passed_fixes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fixes passed on so far, each as its first copy received."""
+    return first_received(spark.read.schema(FIX_SCHEMA).parquet(f"{out_dir}/passed"))
+
+
 def streaming_fix_dedup_job(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Pass on the first copy received of each fix; later copies are dropped, never for lateness.
+    """Pass on the first copy received of each fix; other copies are dropped, never for lateness.
 
-    A batch looks up its own fixes in keyed state and reads nothing of what was passed on before.
-    Output goes to one folder per batch, rewritten on replay.
+    A copy that arrives late but was received earlier than the one passed on takes its place: it is
+    passed on too, and ``passed_fixes`` reads the earlier one. A batch looks up its own fixes in keyed
+    state and reads nothing of what was passed on before. Output goes to one folder per batch, rewritten
+    on replay.
     """
     fixes = stream_parquet(spark, source, max_files_per_trigger).select(*FIX_COLUMNS)
-    passed = f"{out_dir}/passed"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(passed, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(f"{out_dir}/passed", batch_id))
 
     run_to_end(_start(new_fixes(fixes).writeStream.outputMode("update").foreachBatch(pass_on), checkpoint))
-    return spark.read.schema(FIX_SCHEMA).parquet(passed).select(*FIX_COLUMNS)
+    return passed_fixes(spark, out_dir)
 
 
 # -- fixes per cell in event-time windows ----------------------------------------------------------

@@ -11,7 +11,10 @@ from demandgrid.plans import fixes
 
 def test_vehicle_counts_by_its_first_located_copy(spark, scratch):
     tables = os.path.join(scratch, "tables")
-    shutil.copytree(small_tables(), tables, ignore=shutil.ignore_patterns("gps_fixes*"), copy_function=shutil.copyfile)
+    os.makedirs(tables)  # not copied as a folder, which may be read-only
+    for name in os.listdir(small_tables()):
+        if not name.startswith("gps_fixes"):
+            shutil.copyfile(os.path.join(small_tables(), name), os.path.join(tables, name))
     at = dt.datetime(2014, 3, 1, 10, 30)
     rows = [(1, "TX00001", at, at, None), (1, "TX00001", at, at + dt.timedelta(minutes=1), 4_000_000_000_000_000_000)]
     schema = "fix_id long, vehicle_code string, fixed_at timestamp_ntz, received_at timestamp_ntz, zkey long"

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from compare import assert_same_rows, duckdb_result
 from conftest import odd_tables, small_tables
 from pyspark.sql import functions as F
@@ -93,13 +94,14 @@ def test_merge_leaves_other_periods_alone(spark, scratch):
     assert os.listdir(os.path.join(out, "period=1")) == ["version=0"]
 
 
-def test_fix_dedup_passes_each_fix_once(spark, scratch):
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_fix_dedup_keeps_the_first_copy_received(spark, scratch, order):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     result = _feed_in_two_runs(
         scratch,
         "gps_fixes",
         lambda src: jobs.streaming_fix_dedup_job(spark, src, out, ck, max_files_per_trigger=1),
-        order=[("received_at", "ascending")],
+        order=[("received_at", order)],
     )
     assert_same_rows(result, duckdb_result(odd_tables(), sql.STREAMING_FIX_DEDUP), context="fix dedup")
     _forget_last_batch(ck)
