@@ -1,14 +1,17 @@
 """Scoring of texts with a log-bilinear neural language model.
 
-The model predicts the class of the next token from the vectors of the two classes before it, and
-the token within its class by its frequency. Frequent tokens have a class of their own; the others
-share classes by their ending. Vectors are trained in numpy with noise-contrastive estimation. As
-there are few classes, the expectation over noise is computed whole instead of being sampled, and
-one matrix product gives the normalised probabilities after every context.
+The frequent tokens have vectors of their own, as contexts and as outputs; their number grows with the
+corpus. The others share classes by their ending. The output is factored: first the class of a token is
+predicted from the token before it, then the token within its class, again from the token before it.
+Tokens without vectors are told apart within their class by frequency.
 
-Every count covers the whole training corpus. Spark counts tokens and class sequences; only the
-class sequences (at most CLASSES^3 numbers) and the most frequent tokens reach the driver. Counts of
-all other tokens stay in a table that the scored tokens are joined with.
+The factors are trained apart from each other, as Spark tasks in numpy, with noise-contrastive
+estimation. As a factor has few outputs, the expectation over noise is computed whole instead of being
+sampled, and one matrix product gives the normalisers of all contexts.
+
+Every count covers the whole training corpus. Spark counts tokens and pairs of neighbours; only the most
+frequent tokens and the fitted vectors reach the driver. Counts of all other tokens stay in a table that
+the scored tokens are joined with.
 
 Tokens are runs of characters other than ASCII white space, A-Z lower-cased, and one end per text.
 """
@@ -22,6 +25,7 @@ from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -30,6 +34,8 @@ from demandgrid.llm.common import fold_remainder, stored, table
 CLASSES = 96
 OWN_CLASS = 48  # the end and the most frequent tokens
 FREQUENT = 200_000
+MOST_VECTORS = 20_000  # tokens with vectors of their own; below it twice the square root of the corpus's tokens
+SIZE = 16
 END = b""
 
 
@@ -41,10 +47,15 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Vocabulary:
-    """The most frequent tokens with their counts; ``words[:OWN_CLASS]`` have classes of their own."""
+    """The most frequent tokens with their counts.
+
+    The first ``own`` of them have vectors, and ``words[:OWN_CLASS]`` also classes of their own. A unit is
+    such a token (by index) or all other tokens of a class (``own`` plus the class).
+    """
 
     words: list[bytes]
     counts: np.ndarray
+    own: int
     index: dict[bytes, int] = field(init=False, repr=False)
     classes: np.ndarray = field(init=False, repr=False)
 
@@ -53,65 +64,89 @@ class Vocabulary:
         self.classes = np.array([i if i < OWN_CLASS else ending_class(w) for i, w in enumerate(self.words)], np.int64)
 
     def __reduce__(self):
-        return Vocabulary, (self.words, self.counts)
+        return Vocabulary, (self.words, self.counts, self.own)
+
+    @property
+    def units(self) -> int:
+        return self.own + CLASSES
+
+    def unit_classes(self) -> np.ndarray:
+        return np.concatenate([self.classes[: self.own], np.arange(CLASSES)])
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each token (-1 if it is not frequent) and its class."""
+        """Index of each token (-1 if it is not frequent) and its unit."""
         ids = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        classes = self.classes[ids]
+        units = np.where(ids < self.own, ids, self.own + self.classes[ids])
         for i in np.flatnonzero(ids < 0):
-            classes[i] = ending_class(words[i])
-        return ids, classes
+            units[i] = self.own + ending_class(words[i])
+        return ids, units
 
 
 def ending_class(word: bytes) -> int:
     return OWN_CLASS + zlib.crc32(word[-3:]) % (CLASSES - OWN_CLASS)
 
 
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number; a text starts after two ends."""
-    before = np.concatenate([[0, 0], classes[:-1]])
-    return before[:-1] * CLASSES + before[1:]
+def contexts(units: np.ndarray) -> np.ndarray:
+    """The unit before each token; a text starts after an end."""
+    return np.concatenate([[0], units[:-1]])
 
 
-def train_vectors(counts: np.ndarray, size: int = 24, noise: float = 10.0, steps: int = 300, rate: float = 0.05, seed: int = 1) -> np.ndarray:
-    """Fit the model to counts (contexts x classes); returns natural log-probabilities of the same shape."""
+def train_vectors(counts: np.ndarray, size: int = SIZE, noise: float = 5.0, steps: int = 60, rate: float = 0.15, decay: float = 4.0, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Fit one factor to its counts (contexts x outputs).
+
+    Returns the vectors of contexts and outputs, whose products are natural log-probabilities: the last
+    places hold the outputs' bias and the contexts' normaliser. Contexts with few counts stay near the
+    outputs' plain shares.
+    """
     rng = np.random.default_rng(seed)
+    counts = counts.astype(np.float32)
     total = counts.sum(axis=1, keepdims=True)
-    share = (counts.sum(axis=0) + 1.0) / (counts.sum() + CLASSES)
-    expected_noise = noise * share
-    words, targets = rng.normal(0, 0.1, (CLASSES, size)), rng.normal(0, 0.1, (CLASSES, size))
-    weights = [words, targets, np.log(share), np.ones(size), np.full(size, 0.5)]  # vectors, outputs, bias, position scales
-    first, second = np.divmod(np.arange(CLASSES**2), CLASSES)
-    scale = 1.0 / max(counts.sum(), 1.0)
+    share = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
+    expected = np.float32(noise) * share
+    weights = [rng.normal(0, 0.1, (n, size)).astype(np.float32) for n in counts.shape] + [np.log(share)]
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
-        words, targets, bias, near, far = weights
-        context = words[second] * near + words[first] * far
-        scores = context @ targets.T + bias
-        real = 1 / (1 + np.exp(np.clip(np.log(expected_noise) - scores, -50, 50)))  # chance that a token is not noise
-        error = (counts * (1 - real) - total * expected_noise * real) * scale
-        back = error @ targets
-        gradient_words = np.zeros_like(words)
-        folded = back.reshape(CLASSES, CLASSES, size)
-        gradient_words += folded.sum(axis=0) * near + folded.sum(axis=1) * far
-        gradients = [gradient_words, error.T @ context, error.sum(axis=0), (back * words[second]).sum(axis=0), (back * words[first]).sum(axis=0)]
+        before, outputs, bias = weights
+        odds = np.exp(np.clip(before @ outputs.T + (bias - np.log(expected)), -30, 30))
+        fake = 1 / (1 + odds)  # chance that a token is noise
+        error = counts * fake - total * expected * (1 - fake)
+        gradients = [error @ outputs - decay * before, error.T @ before - decay * outputs, error.sum(axis=0)]
         for i, gradient in enumerate(gradients):
             mean[i] = 0.9 * mean[i] + 0.1 * gradient
-            spread[i] = 0.999 * spread[i] + 0.001 * gradient**2
-            move = mean[i] / (1 - 0.9**step) / (np.sqrt(spread[i] / (1 - 0.999**step)) + 1e-12)
-            weights[i] = weights[i] + rate * (1 - step / (steps + 1)) * move
-    words, targets, bias, near, far = weights
-    scores = (words[second] * near + words[first] * far) @ targets.T + bias
-    highest = scores.max(axis=1, keepdims=True)
-    return scores - highest - np.log(np.exp(scores - highest).sum(axis=1, keepdims=True))
+            spread[i] = 0.99 * spread[i] + 0.01 * gradient**2
+            move = mean[i] / (1 - 0.9**step) / (np.sqrt(spread[i] / (1 - 0.99**step)) + 1e-6)
+            weights[i] = weights[i] + np.float32(rate * (1 - step / (steps + 1))) * move
+    before, outputs, bias = weights
+    scores = before @ outputs.T + bias
+    highest = scores.max(axis=1)
+    normaliser = highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+    ones = np.ones((len(before), 1), np.float32)
+    return np.hstack([before, ones, -normaliser[:, None]]).astype(np.float32), np.hstack([outputs, bias[:, None], ones[:1].repeat(len(outputs), 0)]).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Factors:
+    """Fitted vectors: of the class factor (contexts, classes), and within each shared class (contexts; all units)."""
+
+    class_contexts: np.ndarray
+    class_outputs: np.ndarray
+    contexts: np.ndarray  # shared classes x units x size
+    outputs: np.ndarray
+    others: np.ndarray  # log10 of one count among the tokens of a class without vectors
+
+    def scores(self, units: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """log10 probability of the unit of each token, given the one before it."""
+        before = contexts(units)
+        found = np.einsum("ij,ij->i", self.class_contexts[before], self.class_outputs[classes])
+        shared = np.flatnonzero(classes >= OWN_CLASS)
+        found[shared] += np.einsum("ij,ij->i", self.contexts[classes[shared] - OWN_CLASS, before[shared]], self.outputs[units[shared]])
+        return found / np.log(10)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
-    class_scores: np.ndarray  # log10 of each class after each context
-    member_scores: np.ndarray  # log10 of one count within each class
+    factors: Factors
     counts: DataFrame = field(repr=False)  # token, n: of all training tokens
     n_tokens: int
     n_distinct: int
@@ -132,35 +167,57 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield rows()
 
 
-def _class_sequences(shared):
+def _pair_counts(shared):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES**3, np.int64)
+        vocabulary, found, waiting = shared.value, [], 0
+
+        def rows() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(found), return_counts=True)
+            before, units = np.divmod(pairs, vocabulary.units)
+            return pa.RecordBatch.from_arrays([pa.array(before), pa.array(units), pa.array(n)], ["before", "unit", "n"])
+
         for batch in batches:
-            found = []
             for text in batch.column(0):
-                _, classes = shared.value.encode(tokens(text.as_py()))
-                found.append(contexts(classes) * CLASSES + classes)
-            if found:
-                counts += np.bincount(np.concatenate(found), minlength=CLASSES**3)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["sequence", "n"])
+                _, units = vocabulary.encode(tokens(text.as_py()))
+                found.append(contexts(units) * vocabulary.units + units)
+                waiting += len(units)
+                if waiting > 5_000_000:
+                    yield rows()
+                    found, waiting = [], 0
+        if found:
+            yield rows()
 
     return counted
 
 
-def _member_class(shared):
+def _fitted(shared):
+    """Fit the factor of one group of pair counts; the group -1 predicts classes."""
+
+    def fitted(pairs: pd.DataFrame) -> pd.DataFrame:
+        vocabulary, group = shared.value, int(pairs["factor"].iloc[0])
+        classes = vocabulary.unit_classes()
+        members = np.arange(CLASSES) if group < 0 else np.flatnonzero(classes == group)
+        counts = np.zeros((vocabulary.units, len(members)), np.float32)
+        counts[pairs["before"], np.searchsorted(members, pairs["output"])] = pairs["n"]
+        before, outputs = train_vectors(counts)
+        return pd.DataFrame({"factor": [group], "contexts": [before.tobytes()], "outputs": [outputs.tobytes()]})
+
+    return fitted
+
+
+def _other_members(shared):
     def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, CLASSES), np.int64)
+        totals = np.zeros(CLASSES, np.int64)
         for batch in batches:
-            _, classes = shared.value.encode(batch.column(0).to_pylist())
-            np.add.at(totals[0], classes, batch.column(1).to_numpy())
-            totals[1] += np.bincount(classes, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(totals[0]), pa.array(totals[1])], ["class", "n", "distinct"])
+            _, units = shared.value.encode(batch.column(0).to_pylist())
+            other = units >= shared.value.own
+            np.add.at(totals, units[other] - shared.value.own, batch.column(1).to_numpy()[other] + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(totals)], ["class", "n"])
 
     return classed
 
 
-def train(texts: DataFrame, frequent: int = FREQUENT) -> LanguageModel:
+def train(texts: DataFrame, frequent: int = FREQUENT, most_vectors: int = MOST_VECTORS) -> LanguageModel:
     """Train on the ``text`` column of a table; a missing text counts as an empty one."""
     spark = texts.sparkSession
     texts = texts.select("text")
@@ -168,24 +225,32 @@ def train(texts: DataFrame, frequent: int = FREQUENT) -> LanguageModel:
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.col("token") != END).orderBy(F.desc("n"), "token").limit(frequent).toArrow()
     ends = counts.where(F.col("token") == END).select("n").first()
-    vocabulary = Vocabulary([END, *top.column("token").to_pylist()], np.append(ends.n if ends else 0, top.column("n").to_numpy()))
+    words = [END, *top.column("token").to_pylist()]
+    own = min(len(words), most_vectors, max(OWN_CLASS, int(2 * n_tokens**0.5)))
+    vocabulary = Vocabulary(words, np.append(ends.n if ends else 0, top.column("n").to_numpy()), own)
     shared = spark.sparkContext.broadcast(vocabulary)  # at most `frequent` tokens
 
-    sequences = texts.mapInArrow(_class_sequences(shared), "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(CLASSES**3)
-    seen[sequences.column("sequence").to_numpy()] = sequences.column("n").to_numpy()
-    members = np.zeros((2, CLASSES))
-    by_class = counts.mapInArrow(_member_class(shared), "class long, n long, distinct long").groupBy("class").agg(F.sum("n"), F.sum("distinct"))
-    for row in by_class.collect():
-        members[:, row[0]] = row[1], row[2]
-    return LanguageModel(
-        vocabulary,
-        train_vectors(seen.reshape(-1, CLASSES)) / np.log(10),
-        -np.log10(members.sum(axis=0) + 1),  # one more for tokens never seen
-        counts,
-        n_tokens,
-        n_distinct,
-    )
+    pairs = texts.mapInArrow(_pair_counts(shared), "before long, unit long, n long")
+    pairs = stored(pairs.groupBy("before", "unit").agg(F.sum("n").alias("n")), "token-pairs")
+    classes = spark.createDataFrame(pa.table({"unit": np.arange(vocabulary.units), "class": vocabulary.unit_classes()}))
+    classed = pairs.join(F.broadcast(classes), "unit")
+    by_class = classed.groupBy("before", F.col("class").alias("output")).agg(F.sum("n").alias("n")).withColumn("factor", F.lit(-1).cast("long"))
+    within = classed.where(F.col("class") >= OWN_CLASS).select("before", F.col("unit").alias("output"), "n", F.col("class").alias("factor"))
+    factors = by_class.unionByName(within).groupBy("factor").applyInPandas(_fitted(shared), "factor long, contexts binary, outputs binary")
+
+    width, units = SIZE + 2, vocabulary.units
+    class_contexts, class_outputs = np.zeros((units, width), np.float32), np.zeros((CLASSES, width), np.float32)
+    contexts_within, outputs = np.zeros((CLASSES - OWN_CLASS, units, width), np.float32), np.zeros((units, width), np.float32)
+    for row in factors.toLocalIterator():  # one row per factor, of bounded size
+        before, after = (np.frombuffer(v, np.float32).reshape(-1, width) for v in (row.contexts, row.outputs))
+        if row.factor < 0:
+            class_contexts, class_outputs = before, after
+        else:
+            contexts_within[row.factor - OWN_CLASS], outputs[vocabulary.unit_classes() == row.factor] = before, after
+    others = np.ones(CLASSES)  # one more for tokens never seen
+    for row in counts.mapInArrow(_other_members(shared), "class long, n long").groupBy("class").agg(F.sum("n")).collect():
+        others[row[0]] += row[1]
+    return LanguageModel(vocabulary, Factors(class_contexts, class_outputs, contexts_within, outputs, -np.log10(others)), counts, n_tokens, n_distinct)
 
 
 _PARTS = "row long, doc_id long, token binary, n long, n_tokens long, known long, counted double, model double"
@@ -195,14 +260,17 @@ def _scored_parts(shared):
     """Per text one row of sums over its frequent tokens, and a row for each of its other tokens."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, class_scores, member_scores = shared.value
+        vocabulary, factors = shared.value
+        classes = vocabulary.unit_classes()
         logs = np.log10(vocabulary.counts + 1.0)
         for batch in batches:
             columns: list[list] = [[] for _ in range(8)]
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = tokens(text)
-                ids, classes = vocabulary.encode(words)
-                model = class_scores[contexts(classes), classes].sum() + member_scores[classes].sum()
+                ids, units = vocabulary.encode(words)
+                rest = units >= vocabulary.own
+                model = factors.scores(units, classes[units]).sum() + factors.others[units[rest] - vocabulary.own].sum()
+                model += logs[ids[rest & (ids >= 0)]].sum()
                 frequent = ids[ids >= 0]
                 known = int((vocabulary.counts[frequent] > 0).sum())
                 others = Counter(words[i] for i in np.flatnonzero(ids < 0))
@@ -225,7 +293,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     frequencies with one added to each. Missing and empty texts consist of an end. Each row is
     scored, also if its id is missing or repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.class_scores, model.member_scores))
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.factors))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     parts = rows.mapInArrow(_scored_parts(shared), _PARTS)
     seen = F.coalesce("count", F.lit(0))
@@ -237,7 +305,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
             F.sum(F.col("counted") + F.col("n") * F.log10(seen + 1)).alias("counted"),
-            F.sum("model").alias("model"),
+            F.sum(F.col("model") + F.col("n") * F.log10(seen + 1)).alias("score"),
         )
     )
     size = float(np.log10(model.n_tokens + model.n_distinct + 1))
@@ -246,7 +314,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         "n_known",
         (F.col("counted") - F.col("n_tokens") * size).alias("base_score"),
-        (F.col("counted") + F.col("model")).alias("score"),
+        "score",
     )
 
 
