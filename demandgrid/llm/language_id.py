@@ -8,7 +8,6 @@ bounded sample (``rows_per_language``); prediction is one pass over the whole te
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,10 +21,13 @@ from demandgrid.llm.common import fold_remainder, free_name, table
 FEATURES = 1 << 15
 ROWS_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CHUNK = 1 << 20
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Counts of the hashed character 1-, 2- and 3-grams of a text, spaces and line ends included."""
     counts = np.zeros(FEATURES, np.int64)
@@ -54,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` with 0 for a missing text or one without letters."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         counts = ngram_counts(text)
         index = np.flatnonzero(counts)
@@ -170,21 +172,23 @@ def trained_on(docs: DataFrame, held_out: Column | None = None) -> LanguageModel
     return fit(rows.select("text", "lang", F.xxhash64("doc_id").alias("ordering")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows whose text has a language; missing texts and those without letters go.
+def keep_identified(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None) -> DataFrame:
+    """The rows whose text has a language (one of the ``wanted``, if given); ``lang`` is filled in where it is missing.
 
-    A model without languages, as a table without labels gives, tells nothing about a text. Then the
-    letters alone decide.
+    Missing texts and those without letters go. A model without languages, as a table without labels
+    gives, tells nothing about a text. Then the letters alone decide.
     """
     if not model.languages:
 
         @F.pandas_udf("boolean")
         def lettered(texts: pd.Series) -> pd.Series:
-            return pd.Series([text is not None and bool(_LETTER.search(text)) for text in texts], dtype=bool)
+            return pd.Series([has_letter(text) for text in texts], dtype=bool)
 
         return docs.where(lettered("text"))
     language, score = free_name(docs, "_language"), free_name(docs, "_score")
-    return identify(docs, model, lang_pred=language, score=score).where(F.col(language) != UNDETERMINED).select(*docs.columns)
+    found = identify(docs, model, lang_pred=language, score=score)
+    known = found.where(F.col(language) != UNDETERMINED if wanted is None else F.col(language).isin(wanted))
+    return known.withColumn("lang", F.coalesce("lang", language)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Language ID, language-model scores and chat formatting. All texts here are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
-
+import numpy as np
 from conftest import small_tables
 from pyspark.sql import functions as F
 
@@ -46,12 +47,37 @@ def test_scores_beat_single_token_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_class_probabilities_add_up_to_one():
-    import numpy as np
-
-    counts = np.random.default_rng(0).poisson(0.5, (language_model.CLASSES**2, language_model.CLASSES))
-    scores = language_model.train_vectors(counts.astype(float), steps=20)
-    assert np.allclose(np.exp(scores).sum(axis=1), 1)
+def test_factor_probabilities_add_up_to_one():
+    counts = np.random.default_rng(0).poisson(0.5, (200, 30)).astype(float)
+    counts[:100, :15] *= 4
+    before, outputs = language_model.train_vectors(counts)
+    chances = np.exp(before @ outputs.T)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    assert chances[:100, :15].sum() > chances[100:, :15].sum() * 1.2
+
+
+def test_word_order_matters(spark):
+    pairs = [("red", "apple"), ("green", "leaf"), ("blue", "sky"), ("old", "house")] + [(f"w{i}", f"v{i}") for i in range(60)]
+    rng = random.Random(1)
+    texts = [[w for _ in range(80) for w in rng.choice(pairs)] for _ in range(60)]
+    model = language_model.train(spark.createDataFrame([(" ".join(t),) for t in texts[:50]], "text string"))
+    mixed = [rng.sample(t, len(t)) for t in texts[50:]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts[50:] + mixed)] + [(99, None), (None, "")]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert sum(scores[i] for i in range(10)) > sum(scores[i] for i in range(10, 20)) + 10 * 160 * 0.15
+    assert scores[99] == scores[None] < 0
+    empty = language_model.train(spark.createDataFrame([], "text string"))
+    assert language_model.score_texts(spark.createDataFrame(rows[:1], "doc_id long, text string"), empty).first().score == 0
+
+
+def test_missing_labels_are_filled_in_and_wanted_languages_stay(spark):
+    german, english = "das ist ein altes Haus und der Hund schläft", "this is an old house and the dog sleeps"
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([(german, "de"), (english, "en")] * 20)] + [(90, german, None), (91, english, None), (92, "½ ² ①", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.trained_on(docs)
+    kept = {r.doc_id: r.lang for r in language_id.keep_identified(docs, model).collect()}
+    assert kept[90] == "de" and kept[91] == "en" and 92 not in kept and len(kept) == 42
+    assert {r.lang for r in language_id.keep_identified(docs, model, wanted=["en"]).collect()} == {"en"}
 
 
 def test_best_branch_of_a_reply_tree(spark):
