@@ -107,6 +107,27 @@ def test_passages_survive_small_edits(spark):
             assert abs(r.start - 50) <= 4 and abs(r.end - 120) <= 4 and r.similarity >= 0.8
 
 
+def test_edits_down_to_the_similarity_do_not_hide_passages(spark):
+    rng = random.Random(8)
+    rows, edits = [], [3, 5, 6, 8, 10]
+    for i in range(200):
+        passage = _text(rng, 60)
+        rows.append((2 * i, " ".join(_text(rng, 80) + passage + _text(rng, 60)), 0))
+        rows.append((2 * i + 1, " ".join(_text(rng, 50) + _edited(rng, passage, edits[i % 5]) + _text(rng, 90)), 0))
+    found = {(min(r.doc_id, r.match_id), max(r.doc_id, r.match_id)) for r in passage_dedup.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(b == a + 1 and a % 2 == 0 for a, b in found)
+    for k in range(5):
+        assert sum((2 * i, 2 * i + 1) in found for i in range(k, 200, 5)) >= 36
+
+
+def test_copies_end_at_their_last_word(spark):
+    rng = random.Random(9)
+    long, short = " ".join(_text(rng, 50)) + ".", " ".join(_text(rng, 39)) + "."
+    docs = spark.createDataFrame([(1, long, 0), (2, long, 0), (3, short, 0), (4, short, 0)], DOCS)
+    assert [(r.doc_id, r.end, r.match_id, r.match_end) for r in passage_dedup.repeated_passages(docs).collect()] == [(2, 50, 1, 50)]
+    assert passage_dedup.repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_chain_skips_crossing_seeds():
     at, other = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 130, 140])
     assert passage_dedup.chains(at, other, 30) == [(0, 45, 100, 145)]
