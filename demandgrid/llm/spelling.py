@@ -60,15 +60,17 @@ def _places(frequencies):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequencies.value
         for batch in batches:
-            prefixes, chosen = [], []
+            prefixes, chosen, ends = [], [], []
             for word in batch.column(0).to_pylist():
                 order = sorted((known.get(word[i : i + 2], 0), word[i : i + 2], i) for i in range(len(word) - 1))
                 last = order[_PREFIX - 1][:2]
                 prefix = sorted((place, cost) for cost, pair, place in order if (cost, pair) <= last)
                 prefixes.append([place for place, _ in prefix])
                 chosen.append(pivots(prefix))
+                ends.append(last[0])
             kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prefixes, kind), pa.array(chosen, kind)], ["word", "n", "prefix", "pivots"])
+            arrays = [pa.array(prefixes, kind), pa.array(chosen, kind), pa.array(ends, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], ["word", "n", "prefix", "pivots", "last"])
 
     return rows
 
@@ -104,12 +106,15 @@ def near_words(counts: DataFrame) -> DataFrame:
     # Any order of the pairs gives all near words. Pairs beyond the most frequent ones count as rarest.
     frequencies = dict(map(tuple, ranked.orderBy(F.desc("words"), "pair").limit(_RANKED).collect()))
     shared = counts.sparkSession.sparkContext.broadcast(frequencies)
-    placed = stored(counts.mapInArrow(_places(shared), "word string, n long, prefix array<int>, pivots array<int>"), "letter-pairs")
-
-    index = placed.select(F.explode(_untouched("prefix")).alias("key"), "word", "n")
-    probes = placed.select(F.explode(_untouched("pivots")).alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    found = index.join(probes, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
-    return found.unionByName(found.toDF("near", "near_n", "word", "n")).distinct()
+    placed = stored(counts.mapInArrow(_places(shared), "word string, n long, prefix array<int>, pivots array<int>, last long"), "letter-pairs")
+
+    index = placed.select(F.explode(_untouched("prefix")).alias("key"), "word", "n", "last")
+    probes = placed.select(F.explode(_untouched("pivots")).alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+    met = index.join(probes, "key").where("last >= near_last")  # the word whose prefix ends earlier asks
+    one, other = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    found = met.where(F.levenshtein("word", "near", 1) == 1).select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
+    sides = F.array(F.struct("x.*", F.col("y.word").alias("near"), F.col("y.n").alias("near_n")), F.struct("y.*", F.col("x.word").alias("near"), F.col("x.n").alias("near_n")))
+    return found.select(F.inline(sides))
 
 
 def spelling_forms(counts: DataFrame, ratio: int = RATIO) -> DataFrame:
