@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -17,8 +19,7 @@ from tokenizers import Tokenizer
 _PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Letters are still added up there, so the two libraries may disagree on which characters are some.
 _BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
-_REMEMBERED = 500_000
-_LONG = 64
+_REMEMBERED = 100_000
 
 
 class BytePairs:
@@ -44,23 +45,18 @@ class BytePairs:
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return _PRE_TOKEN.findall(text)
 
-    def encode(self, pre_token: str) -> list[int]:
-        return self.library.encode(pre_token, add_special_tokens=False).ids
-
-    def ids(self, text: str) -> list[int]:
-        """The token ids of a text; special strings in it are plain text."""
-        found: list[int] = []
-        known = self._ids
-        for pre_token in self.split(text):
-            ids = known.get(pre_token)
-            if ids is None:
-                ids = self.encode(pre_token)
-                if len(pre_token) <= _LONG:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[pre_token] = ids
-            found += ids
-        return found
+    def encode(self, pre_tokens: list[str]) -> list[list[int]]:
+        """The token ids of each pre-token."""
+        return [found.ids for found in self.library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        """The token ids of each text; special strings in it are plain text."""
+        split = [self.split(text) for text in texts]
+        if len(self._ids) > _REMEMBERED:
+            self._ids.clear()
+        new = list(set().union(*split) - self._ids.keys())
+        self._ids.update(zip(new, self.encode(new), strict=True))
+        return [list(chain.from_iterable(map(self._ids.__getitem__, words))) for words in split]
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of every token, by id."""
@@ -74,5 +70,11 @@ class BytePairs:
         return found
 
 
+@lru_cache(2)
+def byte_pairs(content: str) -> BytePairs:
+    """The tokenizer of a file's content, kept for the next task of the same worker."""
+    return BytePairs(content)
+
+
 def lengths(tokens: list[bytes]) -> np.ndarray:
     return np.fromiter(map(len, tokens), np.int64, len(tokens))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from demandgrid.session import new_run_folder
@@ -23,7 +26,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     planner knows the table's true size when it picks a join.
     """
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -65,8 +68,10 @@ def joined_by_frequency(rows: DataFrame, facts: DataFrame, key: str, weight: str
     return met.unionByName(rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(others, key))
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, where a row gives more than it takes."""
+def in_pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Batches of a few megabytes of text, or of one longer text."""
     for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        steps = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes, prepend=0)).tolist()
+        for start, end in pairwise([0, *(step for step in steps if step), len(batch)]):
+            yield batch.slice(start, end - start)

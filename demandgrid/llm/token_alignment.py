@@ -14,16 +14,18 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from demandgrid.llm.byte_pairs import BytePairs, lengths
+from demandgrid.llm.byte_pairs import byte_pairs, lengths
 from demandgrid.llm.common import in_pieces, joined_by_frequency, stored, table
 
-_SHIFT = 32  # a pair of ids is one number
+_SHIFT = 24  # ids are below 2^24; a pair of them, and the text's place in its batch, make one number
 _CROWDED = 4096  # links of a group that are counted by distinct ids
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -34,22 +36,24 @@ def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     Both are sorted. Each search starts where the value would stand if both lists ran evenly.
     """
     n = len(long)
-    low = np.arange(len(short)) * n // max(len(short), 1)
-    high, step = low.copy(), 1
-    while (back := (low > 0) & (long[np.maximum(low - 1, 0)] >= short)).any():
-        high[back] = low[back]
-        low[back] = np.maximum(low[back] - step, 0)
+    if not n:
+        return np.zeros(len(short), np.int64)
+    every = np.arange(len(short))
+    low = every * n // max(len(short), 1)
+    high = low.copy()
+    on, step = every, 1
+    while len(on := on[(low[on] > 0) & (long[low[on] - 1] >= short[on])]):
+        high[on], low[on] = low[on], np.maximum(low[on] - step, 0)
         step *= 2
-    step = 1
-    while (on := (high < n) & (long[np.minimum(high, n - 1)] < short)).any():
-        low[on] = high[on] + 1
-        high[on] = np.minimum(high[on] + step, n)
+    on, step = every, 1
+    while len(on := on[(high[on] < n) & (long[np.minimum(high[on], n - 1)] < short[on])]):
+        low[on], high[on] = high[on] + 1, np.minimum(high[on] + 1 + step, n)
         step *= 2
-    while (apart := low < high).any():
-        middle = (low + high) // 2
-        below = apart & (long[np.minimum(middle, n - 1)] < short)
-        low[below] = middle[below] + 1
-        high[apart & ~below] = middle[apart & ~below]
+    on = every
+    while len(on := on[low[on] < high[on]]):
+        middle = (low[on] + high[on]) // 2
+        below = long[middle] < short[on]
+        low[on[below]], high[on[~below]] = middle[below] + 1, middle[~below]
     return low
 
 
@@ -92,7 +96,7 @@ class Aligner:
     """A byte-level BPE tokenizer (a) and a sentencepiece model (b) side by side."""
 
     def __init__(self, a_content: str, b_content: bytes):
-        self.a, self.b = BytePairs(a_content), SentencePieceProcessor(model_proto=b_content)
+        self.a, self.b = byte_pairs(a_content), SentencePieceProcessor(model_proto=b_content)
         self.a_bytes = self.a.token_bytes()
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
@@ -102,42 +106,57 @@ class Aligner:
         most = max(len(self.a_bytes), len(self.b_bytes))
         self.written = np.array([[b"%d%c" % (i, mark) for i in range(most)] for mark in b",|;"], object)
 
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both tokenizers and the places in them of the common ends; all empty if they can't be aligned."""
-        none = np.zeros(0, np.int64)
-        if not text:
-            return none, none, none, none
-        ids_a, ids_b = self.a.ids(" " + text), self.b.encode(text)
-        whole = (" " + text).encode()
-        if any(b"".join(map(known.__getitem__, ids)) != whole for known, ids in ((self.a_bytes, ids_a), (self.b_bytes, ids_b))):
-            return none, none, none, none
-        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-        return a, b, *common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
-
-    def groups_text(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> bytes:
-        """The groups as ``a1,a2|b1;a3|b2,b3``."""
+    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both tokenizers; none for texts that one of them doesn't give back."""
+        texts = [text or "" for text in texts]
+        of_a, of_b = self.a.ids([" " + text if text else "" for text in texts]), self.b.encode(texts, num_threads=1)
+        for i, text in enumerate(texts):
+            whole = (" " + text).encode() if text else b""
+            if any(b"".join(map(known.__getitem__, ids[i])) != whole for known, ids in ((self.a_bytes, of_a), (self.b_bytes, of_b))):
+                of_a[i], of_b[i] = [], []
+        return of_a, of_b
+
+    def align(self, texts: list[str | None]) -> list[list]:
+        """Columns with one entry per text: numbers of tokens (a, b), groups and links, digest, linked pairs, times.
+
+        All texts are aligned together, as one would be, since a text's end is a common end.
+        """
+        ids = self.encode(texts)
+        n_a, n_b = (lengths(of_text) for of_text in ids)
+        a, b = (np.fromiter(chain.from_iterable(of_text), np.int64) for of_text in ids)
+        ends_a, ends_b = common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
+
+        text_a = np.repeat(np.arange(len(texts)), n_a)
+        pairs, times = links(text_a << _SHIFT | a, b, ends_a, ends_b)
+        bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 2 * _SHIFT).tolist()
+        pairs &= (1 << 2 * _SHIFT) - 1
+
         marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         marks_a[ends_a], marks_b[ends_b] = 1, 2
         # The tokens of both lists by group, those of a first.
         group = np.concatenate([np.searchsorted(ends_a, np.arange(len(a))) * 2, np.searchsorted(ends_b, np.arange(len(b))) * 2 + 1])
         order = np.argsort(group, kind="stable")
-        return b"".join(self.written[np.concatenate([marks_a, marks_b])[order], np.concatenate([a, b])[order]].tolist())[:-1]
+        written = self.written[np.concatenate([marks_a, marks_b])[order], np.concatenate([a, b])[order]].tolist()
+        cuts = [0, *np.cumsum(n_a + n_b).tolist()]
+        digests = [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if i < j else "" for i, j in pairwise(cuts)]
+        n_groups = np.bincount(text_a[ends_a], minlength=len(texts))
+        per_text = [(pairs[i:j], times[i:j]) for i, j in pairwise(bounds)]
+        return [n_a, n_b, n_groups, [int(t.sum()) for _, t in per_text], digests, [p for p, _ in per_text], [t for _, t in per_text]]
+
+
+@lru_cache(1)
+def _aligner(a_content: str, b_content: bytes) -> Aligner:
+    return Aligner(a_content, b_content)
 
 
 def _aligned(a_content, b_content, names):
+    kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(a_content.value, b_content.value)
-        for batch in in_pieces(batches):
-            figures, digests, pairs, times = [], [], [], []
-            for text in batch.column(2).to_pylist():
-                a, b, ends_a, ends_b = aligner.align(text)
-                linked, how_often = links(a, b, ends_a, ends_b)
-                figures.append((len(a), len(b), len(ends_a), int(how_often.sum())))
-                digests.append(hashlib.sha256(aligner.groups_text(a, b, ends_a, ends_b)).hexdigest() if len(a) else "")
-                pairs.append(linked)
-                times.append(how_often)
-            arrays = [pa.array([f[i] for f in figures], pa.int64()) for i in range(len(_FIGURES))]
-            arrays += [pa.array(digests, pa.string()), pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))]
+        aligner = _aligner(a_content.value, b_content.value)
+        for batch in in_pieces(batches, most_bytes=1 << 20):
+            columns = aligner.align(batch.column(2).to_pylist())
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names)
 
     return rows
