@@ -110,7 +110,8 @@ def near_words(counts: DataFrame) -> DataFrame:
 
     index = placed.select(F.explode(_untouched("prefix")).alias("key"), "word", "n", "last")
     probes = placed.select(F.explode(_untouched("pivots")).alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
-    met = index.join(probes, "key").where("last >= near_last")  # the word whose prefix ends earlier asks
+    # Both sides have many rows for each word, which the planner does not foresee; it would send one of them whole to every task.
+    met = index.join(probes.hint("merge"), "key").where("last >= near_last")  # the word whose prefix ends earlier asks
     one, other = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
     found = met.where(F.levenshtein("word", "near", 1) == 1).select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
     sides = F.array(F.struct("x.*", F.col("y.word").alias("near"), F.col("y.n").alias("near_n")), F.struct("y.*", F.col("x.word").alias("near"), F.col("x.n").alias("near_n")))
@@ -134,8 +135,8 @@ def spelling_forms(counts: DataFrame, ratio: int = RATIO) -> DataFrame:
 
     # Each round doubles the steps taken, and each step at least doubles n, so six rounds reach any root.
     roots = stored(near.where("form is not null").select("word", F.col("form").alias("root")), "roots")
-    while roots.join(roots.select(F.col("word").alias("root")), "root", "left_semi").limit(1).count():
-        further = roots.toDF("root", "next")
+    while roots.join(roots.select(F.col("word").alias("root")).hint("merge"), "root", "left_semi").limit(1).count():
+        further = roots.toDF("root", "next").hint("merge")
         roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
-    formed = counts.join(near, "word", "left").join(roots, "word", "left")
+    formed = counts.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return formed.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")

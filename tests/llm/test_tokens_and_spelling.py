@@ -110,6 +110,12 @@ def test_forms_equal_a_comparison_of_all_words(spark):
     assert spelling.spelling_forms(counts.limit(0)).count() == 0
 
 
+def test_no_join_of_words_sends_a_whole_table_around(spark):
+    counts = spark.createDataFrame([("walter", 9), ("walte", 3), ("wolter", 2)], "word string, n long")
+    for df in (spelling.near_words(counts), spelling.spelling_forms(counts)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_are_counted_over_whole_texts(spark):
     docs = spark.createDataFrame([(1, "Straße, STRAßE straße2straße ÉTÉS"), (2, None), (None, "Étés étés")], "doc_id long, text string")
     got = spelling.word_counts(spelling.letter_runs(docs), min_length=4, min_count=1)
