@@ -241,7 +241,7 @@ def train(texts: DataFrame, frequent: int = FREQUENT, most_vectors: int = MOST_V
     width, units = SIZE + 2, vocabulary.units
     class_contexts, class_outputs = np.zeros((units, width), np.float32), np.zeros((CLASSES, width), np.float32)
     contexts_within, outputs = np.zeros((CLASSES - OWN_CLASS, units, width), np.float32), np.zeros((units, width), np.float32)
-    for row in factors.collect():  # one row per factor, of bounded size
+    for row in stored(factors, "fitted-factors").toLocalIterator():  # one row per factor, of bounded size
         before, after = (np.frombuffer(v, np.float32).reshape(-1, width) for v in (row.contexts, row.outputs))
         if row.factor < 0:
             class_contexts, class_outputs = before, after
