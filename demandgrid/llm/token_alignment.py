@@ -154,7 +154,7 @@ def _aligned(a_content, b_content, names):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_content.value, b_content.value)
-        for batch in in_pieces(batches, most_bytes=1 << 20):
+        for batch in in_pieces(batches, most_bytes=1 << 18):
             columns = aligner.align(batch.column(2).to_pylist())
             arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names)
