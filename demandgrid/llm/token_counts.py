@@ -1,63 +1,38 @@
 """Token counts of documents without encoding them whole.
 
-Each text is split into pre-tokens, of which a corpus has few different ones. The tokenizer encodes every
-different pre-token once; a document's count is the sum over its pre-tokens. Token ids are never kept.
-Most pre-tokens of a text stand in the vocabulary themselves. Their pieces are counted beforehand, so that
-only the other ones are stored and joined.
+Each text is split into pre-tokens, of which texts have few different ones. A task encodes every different
+pre-token of its texts once; a document's count is the sum over its pre-tokens. Token ids are never kept,
+and no row leaves its task before it is counted.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from demandgrid.llm.byte_pairs import byte_pairs
-from demandgrid.llm.common import in_pieces, joined_by_frequency, stored, table
+from demandgrid.llm.byte_pairs import byte_pairs, lengths
+from demandgrid.llm.common import in_pieces, table
 
 LIMIT = 1024
-_COLUMNS = ["row", "doc_id", "n_bytes", "n_tokens", "words", "times"]
 
 
-def vocabulary_pieces(content: str) -> dict[str, int]:
-    """The number of pieces of every token that can stand as a pre-token."""
-    tokenizer = byte_pairs(content)
-    words = [token.decode("utf-8", "ignore") for token in tokenizer.token_bytes()]
-    words = [word for word in set(words) if len(tokenizer.split(word)) == 1]
-    return {word: len(ids) for word, ids in zip(words, tokenizer.encode(words), strict=True)}
-
-
-def _splitter(content, vocabulary):
+def _counter(content):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_pairs(content.value)
-        known = vocabulary.value
         for batch in in_pieces(batches):
-            sizes, pieces, words, times = [], [], [], []
-            for text in batch.column(2).to_pylist():
-                parts = tokenizer.special.split(text or "")
-                counts: Counter = Counter()
-                for part in parts:
-                    counts.update(tokenizer.split(part))
-                sizes.append(len((text or "").encode()))
-                others = [word for word in counts if word not in known]
-                words.append(others)
-                times.append([counts.pop(word) for word in others])
-                pieces.append(len(parts) - 1 + sum(known[word] * n for word, n in counts.items()))
-            arrays = [pa.array(sizes, pa.int64()), pa.array(pieces, pa.int64()), pa.array(words, pa.list_(pa.string())), pa.array(times, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], _COLUMNS)
-
-    return rows
-
-
-def _encoder(content):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_pairs(content.value)
-        for batch in batches:
-            pieces = [len(ids) for ids in tokenizer.encode(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["word", "holders", "pieces"])
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            parts = [tokenizer.special.split(text) for text in texts]  # a special string between any two
+            n_parts = lengths(parts)
+            pieces = lengths(tokenizer.ids([part for of_text in parts for part in of_text]))
+            ends = np.cumsum(n_parts)
+            sums = np.concatenate([[0], np.cumsum(pieces)])
+            n_tokens = sums[ends] - sums[ends - n_parts] + n_parts - 1
+            n_bytes = [len(text.encode()) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     return rows
 
@@ -72,23 +47,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> Da
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         text = file.read()
-    context = docs.sparkSession.sparkContext
-    content, vocabulary = context.broadcast(text), context.broadcast(vocabulary_pieces(text))  # executors need no file
+    byte_pairs(text)  # refuses other kinds of tokenizers here, not in a task
+    content = docs.sparkSession.sparkContext.broadcast(text)  # executors need no file
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = f"row long, doc_id {kind}, n_bytes long, n_tokens long, words array<string>, times array<long>"
-    texts = stored(rows.mapInArrow(_splitter(content, vocabulary), schema), "pre-tokens")
-
-    held = texts.select("row", F.inline(F.arrays_zip("words", "times")))
-    held = held.toDF("row", "word", "times")
-    distinct = held.groupBy("word").agg(F.count("*").alias("holders"))
-    pieces = stored(distinct.mapInArrow(_encoder(content), "word string, holders long, pieces long"), "pre-token-pieces")
-
-    counted = joined_by_frequency(held, pieces, "word", "holders").select("row", (F.col("times") * F.col("pieces")).alias("n_tokens"))
-    whole = texts.select("row", "doc_id", "n_bytes", "n_tokens")
-    sums = whole.unionByName(counted, allowMissingColumns=True).groupBy("row")
-    totals = sums.agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-    return totals.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    counted = docs.select("doc_id", "text").mapInArrow(_counter(content), f"doc_id {kind}, n_bytes long, n_tokens long")
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

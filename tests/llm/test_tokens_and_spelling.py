@@ -30,6 +30,12 @@ def test_counts_equal_those_of_whole_texts(spark):
     assert token_counts.count_tokens(docs.limit(0), FILES[0]).count() == 0
 
 
+def test_texts_are_counted_without_a_shuffle(spark, tmp_path):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "docs"))
+    counted = token_counts.count_tokens(spark.read.parquet(str(tmp_path / "docs")), FILES[0])
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_other_tokenizers_are_refused(spark):
     docs = spark.createDataFrame(ROWS[:1], SCHEMA)
     with pytest.raises(Exception, match="not a plain byte-level BPE tokenizer"):
