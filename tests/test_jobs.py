@@ -4,13 +4,14 @@ import math
 import os
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from compare import assert_same_rows, duckdb_result
 from conftest import small_tables
 from pyspark.sql import functions as F
 
 from demandgrid.functions import zorder as zo
-from demandgrid.operators import keys
+from demandgrid.operators import forest, keys
 from demandgrid.plans import cell_reports, demand_jobs, forecast, monthly, places
 from demandgrid.plans import reference_sql as sql
 from demandgrid.sources import feeds
@@ -170,6 +171,17 @@ def test_forecasts_of_counts_are_finite_and_use_every_row(spark):
     assert math.isfinite(row["rmse"]) and row["r2"] <= 1
 
 
+def test_forest_finds_steps_and_sets_of_categories(spark):
+    # Made-up labels: 8 where x is at least 700, and 2 more for two of the four kinds.
+    rows = spark.range(2000).select((F.col("id") % 1000).alias("x"), (F.col("id") % 4).alias("kind"))
+    rows = rows.withColumn("y", F.when(F.col("x") >= 700, 8).otherwise(0) + F.when(F.col("kind").isin(0, 2), 2).otherwise(0))
+    model = forest.fit(rows, ("x", "kind"), "y", trees=40, depth=5, max_categories=4, seed=1)
+    assert forecast.regression_metrics(model.transform(rows), "y").first()["r2"] > 0.85
+    weight, total = np.ones(forest.BINS), np.where(np.isin(np.arange(forest.BINS), (0, 2)), 5.0, 1.0)
+    gain, bins, low, high = forest.best_splits(weight, total, np.array(True))
+    assert (low, high) == (1, 5) and bins == (1 << forest.BINS) - 1 - 0b101
+
+
 def test_backtest_scores_each_month_with_the_months_before(spark):
     # Made-up demand: 3 pickups at every hour of January and February, then 3 or 5 by hour in March.
     hours = spark.sql("SELECT explode(sequence(timestamp_ntz'2014-01-01', timestamp_ntz'2014-03-31 23:00:00', interval 6 hours)) AS hour_start")
