@@ -36,6 +36,7 @@ OWN_CLASS = 48  # the end and the most frequent tokens
 FREQUENT = 200_000
 MOST_VECTORS = 20_000  # tokens with vectors of their own; below it twice the square root of the corpus's tokens
 SIZE = 16
+_CACHED = 1 << 17  # numbers that are worked on at once while training, so that they stay in the processor's cache
 END = b""
 
 
@@ -99,18 +100,30 @@ def train_vectors(counts: np.ndarray, size: int = SIZE, noise: float = 5.0, step
     outputs' plain shares.
     """
     rng = np.random.default_rng(seed)
-    counts = counts.astype(np.float32)
-    total = counts.sum(axis=1, keepdims=True)
-    share = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
+    total = counts.sum(axis=1, keepdims=True, dtype=np.float32)
+    share = ((counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])).astype(np.float32)
     expected = np.float32(noise) * share
+    both = total * expected  # tokens and noise together
+    both += counts
     weights = [rng.normal(0, 0.1, (n, size)).astype(np.float32) for n in counts.shape] + [np.log(share)]
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    rows = max(1, _CACHED // counts.shape[1])
     for step in range(1, steps + 1):
         before, outputs, bias = weights
-        odds = np.exp(np.clip(before @ outputs.T + (bias - np.log(expected)), -30, 30))
-        fake = 1 / (1 + odds)  # chance that a token is noise
-        error = counts * fake - total * expected * (1 - fake)
-        gradients = [error @ outputs - decay * before, error.T @ before - decay * outputs, error.sum(axis=0)]
+        gradients = [
+            -total * (expected @ outputs) - decay * before,
+            -np.outer(expected, total[:, 0] @ before) - decay * outputs,
+            -total.sum() * expected,
+        ]
+        for part in (slice(start, start + rows) for start in range(0, len(before), rows)):
+            fake = before[part] @ outputs.T  # becomes the odds that a token is real, then what the model takes for noise
+            fake += bias - np.log(expected)
+            np.exp(np.clip(fake, -30, 30, out=fake), out=fake)
+            fake += 1
+            np.divide(both[part], fake, out=fake)
+            gradients[0][part] += fake @ outputs
+            gradients[1] += fake.T @ before[part]
+            gradients[2] += fake.sum(axis=0)
         for i, gradient in enumerate(gradients):
             mean[i] = 0.9 * mean[i] + 0.1 * gradient
             spread[i] = 0.99 * spread[i] + 0.01 * gradient**2

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,15 @@ def test_factor_probabilities_add_up_to_one():
     assert chances[:100, :15].sum() > chances[100:, :15].sum() * 1.2
 
 
+def test_training_holds_few_tables_of_its_counts_size():
+    counts = np.random.default_rng(0).poisson(0.1, (4000, 300)).astype(np.float32)
+    tracemalloc.start()
+    language_model.train_vectors(counts, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5 * counts.nbytes
+
+
 def test_word_order_matters(spark):
     pairs = [("red", "apple"), ("green", "leaf"), ("blue", "sky"), ("old", "house")] + [(f"w{i}", f"v{i}") for i in range(60)]
     rng = random.Random(1)
