@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -37,7 +37,7 @@ class BytePairs:
         self.library.encode_special_tokens = True  # special strings are found by `special` instead
         specials = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._ids: dict[str, list[int]] = {}
+        self._ids: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text; special strings in it are plain text."""
@@ -49,14 +49,14 @@ class BytePairs:
         """The token ids of each pre-token."""
         return [found.ids for found in self.library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text; special strings in it are plain text."""
         split = [self.split(text) for text in texts]
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
         new = list(set().union(*split) - self._ids.keys())
-        self._ids.update(zip(new, self.encode(new), strict=True))
-        return [list(chain.from_iterable(map(self._ids.__getitem__, words))) for words in split]
+        self._ids.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self.encode(new), strict=True))
+        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32) for words in split]
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of every token, by id."""

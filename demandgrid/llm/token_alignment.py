@@ -15,7 +15,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,25 @@ from demandgrid.llm.common import in_pieces, joined_by_frequency, stored, table
 
 _SHIFT = 24  # ids are below 2^24; a pair of them, and the text's place in its batch, make one number
 _CROWDED = 4096  # links of a group that are counted by distinct ids
+_NONE = np.zeros(0, np.int32)
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For every value of ``short``, the place of the first value of ``long`` that is not below it.
 
-    Both are sorted. Each search starts where the value would stand if both lists ran evenly.
+    Both are sorted. Every eighth value is placed first; the search for another one starts between the places
+    of its neighbours, where it would stand if both lists ran evenly there.
     """
     n = len(long)
     if not n:
         return np.zeros(len(short), np.int64)
     every = np.arange(len(short))
-    low = every * n // max(len(short), 1)
+    if len(short) > 64:
+        known = np.append(gallop(short[::8], long), n)
+        low = known[every >> 3] + (np.diff(known)[every >> 3] * (every & 7) >> 3)
+    else:
+        low = every * n // max(len(short), 1)
     high = low.copy()
     on, step = every, 1
     while len(on := on[(low[on] > 0) & (long[low[on] - 1] >= short[on])]):
@@ -102,18 +108,22 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        # With a token for every byte, byte pairs give back any text.
+        self.a_is_whole = {bytes([i]) for i in range(256)} <= set(self.a_bytes)
         self.a_lengths, self.b_lengths = lengths(self.a_bytes), lengths(self.b_bytes)
         most = max(len(self.a_bytes), len(self.b_bytes))
         self.written = np.array([[b"%d%c" % (i, mark) for i in range(most)] for mark in b",|;"], object)
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both tokenizers; none for texts that one of them doesn't give back."""
         texts = [text or "" for text in texts]
         of_a, of_b = self.a.ids([" " + text if text else "" for text in texts]), self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = (" " + text).encode() if text else b""
-            if any(b"".join(map(known.__getitem__, ids[i])) != whole for known, ids in ((self.a_bytes, of_a), (self.b_bytes, of_b))):
-                of_a[i], of_b[i] = [], []
+            same = b"".join(map(self.b_bytes.__getitem__, of_b[i])) == whole
+            if same and not self.a_is_whole:
+                same = b"".join(map(self.a_bytes.__getitem__, of_a[i].tolist())) == whole
+            of_a[i], of_b[i] = (of_a[i], np.array(of_b[i], np.int32)) if same else (_NONE, _NONE)
         return of_a, of_b
 
     def align(self, texts: list[str | None]) -> list[list]:
@@ -123,7 +133,7 @@ class Aligner:
         """
         ids = self.encode(texts)
         n_a, n_b = (lengths(of_text) for of_text in ids)
-        a, b = (np.fromiter(chain.from_iterable(of_text), np.int64) for of_text in ids)
+        a, b = (np.concatenate([_NONE, *of_text]).astype(np.int64) for of_text in ids)
         ends_a, ends_b = common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
 
         text_a = np.repeat(np.arange(len(texts)), n_a)

@@ -88,6 +88,21 @@ def test_galloping_finds_every_common_end():
         assert a[in_a].tolist() == b[in_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
+def test_galloping_looks_at_few_values_where_the_lists_drift_apart():
+    seen = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, places):
+            seen.append(np.size(places))
+            return np.asarray(self)[places]
+
+    steps = np.random.default_rng(2).integers(1, 9, 20_000)
+    steps[:10_000] *= 3  # one half is thinner than the other
+    short, long = np.cumsum(steps), np.arange(0, steps.sum() + 5, 4)
+    assert (token_alignment.gallop(short, long.view(Watched)) == np.searchsorted(long, short)).all()
+    assert sum(seen) < 8 * len(short)
+
+
 def _distance_is_one(a, b):
     if len(a) > len(b):
         a, b = b, a
