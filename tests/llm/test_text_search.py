@@ -120,6 +120,19 @@ def test_edits_down_to_the_similarity_do_not_hide_passages(spark):
         assert sum((2 * i, 2 * i + 1) in found for i in range(k, 200, 5)) >= 36
 
 
+def test_passages_of_common_parts_link_their_texts(spark):
+    rng = random.Random(12)
+    rows = []
+    for _ in range(12):
+        first, second = _text(rng, 30), _text(rng, 30)
+        for part in (first, second):
+            rows += [(len(rows) + i, " ".join(_text(rng, 40) + part + _text(rng, 40)), 0) for i in range(20)]
+        rows += [(1000 + len(rows) + i, " ".join(_text(rng, 40) + first + second + _text(rng, 40)), 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {(min(r.doc_id, r.match_id), max(r.doc_id, r.match_id)) for r in passage_dedup.repeated_passages(docs).collect()}
+    assert found == {(k, k + 1) for k in sorted(d for d, _, _ in rows if d >= 1000)[::2]}
+
+
 def test_copies_end_at_their_last_word(spark):
     rng = random.Random(9)
     long, short = " ".join(_text(rng, 50)) + ".", " ".join(_text(rng, 39)) + "."
